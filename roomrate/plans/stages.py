@@ -165,3 +165,55 @@ def enriched_listings(spark: SparkSession, root: str, keep_cells: bool = False)
     df = S.materialize(grid_enrich(clean, cache, keep_cells=True),
                        S.work_path(spark, "enriched", fp))
     return df if keep_cells else df.drop("lat_cell", "lon_cell")
+
+
+FEATURE_TAIL = config.SCORE_COLUMNS + [n for n, _, _ in config.INTERACTIONS] + ["split"]
+
+
+@dataclass
+class FeatureResult:
+    table: DataFrame
+    components: object
+    indicator_names: list[str]
+    component_names: list[str]
+
+
+_FEATURE_MEMO: dict[str, FeatureResult] = {}
+
+
+def featurized_listings(spark: SparkSession, root: str) -> FeatureResult:
+    """Clean listings + cell scores + interactions + split + amenity components.
+
+    Components are fitted on training rows only; the row count must equal the
+    clean table's.
+    """
+    from roomrate.ml.features import (AmenityComponents, fit_amenity_components,
+                                      interactions, with_split)
+    clean = clean_listings(spark, root)
+    fp = S.fingerprint(spark, [table_path(root, "listings_raw"), table_path(root, "score_cache")],
+                       stage="featured")
+    base = S.work_path(spark, "featured", fp)
+    memo_key = spark.sparkContext.applicationId + base
+    if memo_key in _FEATURE_MEMO:
+        return _FEATURE_MEMO[memo_key]
+    ind = clean.indicator_names
+    text = S.read_text(spark, base + "/components.json")
+    if text is None:
+        df = with_split(interactions(enriched_listings(spark, root)))
+        comps = fit_amenity_components(df.filter(F.col("split") == "train"), ind)
+        S.write_text(spark, base + "/components.json", json.dumps(comps.__dict__))
+    else:
+        comps = AmenityComponents(**json.loads(text))
+        df = with_split(interactions(enriched_listings(spark, root)))
+    names = [f"{config.PCA_COMPONENT_PREFIX}{j}" for j in range(comps.k)]
+    projected = comps.project(df, comps.k, out="_pcs")
+    head = [c for c in CLEAN_COLUMNS if c in df.columns]
+    cols = head + FEATURE_TAIL + ind
+    table = projected.select(*[F.col(f"`{c}`") for c in cols],
+                             *[F.col("_pcs")[j].alias(n) for j, n in enumerate(names)])
+    table = S.materialize(table, base + "/table")
+    if text is None and table.count() != clean.table.count():
+        raise RuntimeError("featured row count differs from the clean table")
+    result = FeatureResult(table, comps, ind, names)
+    _FEATURE_MEMO[memo_key] = result
+    return result
