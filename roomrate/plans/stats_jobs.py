@@ -200,8 +200,8 @@ def price_anova(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).drop("ssw")
 
 
-@F.pandas_udf("struct<p_adj: double, q95: double>")
-def _tukey_udf(q: pd.Series, k: pd.Series, dof: pd.Series) -> pd.DataFrame:
+def _tukey_tail(q: pd.Series, k: pd.Series, dof: pd.Series) -> pd.DataFrame:
+    """Adjusted p and the 0.95 critical value of the studentized range, per pair row."""
     p, crit = [], []
     cache: dict = {}
     for qi, ki, di in zip(q, k, dof):
@@ -227,7 +227,8 @@ def tukey_hsd(df: DataFrame, value: str, group: str, test: str) -> DataFrame:
                                "msw": F.lit(a["msw"]).cast("double")})
     se = F.sqrt(F.col("msw") / 2 * (1 / F.col("n1") + 1 / F.col("n2")))
     pairs = pairs.withColumns({"meandiff": F.col("m2") - F.col("m1"), "se": se})
-    pairs = pairs.withColumn("_t", _tukey_udf(F.abs("meandiff") / F.col("se"), F.col("k"),
+    tukey = F.pandas_udf(_tukey_tail, "struct<p_adj: double, q95: double>")
+    pairs = pairs.withColumn("_t", tukey(F.abs("meandiff") / F.col("se"), F.col("k"),
                                               (F.col("n") - F.col("k")).cast("double")))
     return pairs.select(
         F.lit(test).alias("test"), "group1", "group2", "meandiff",
