@@ -22,7 +22,6 @@ def spark():
     if not s.sparkContext.getCheckpointDir():
         path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         s.sparkContext.setCheckpointDir(path)
-        s.conf.set("spark.checkpoint.dir", path)
     yield s
     s.stop()
 
