@@ -62,7 +62,7 @@ def normalize_host_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def host_tenure_years(spark: SparkSession, root: str) -> DataFrame:
-    """Hosting years at the reference date; unreadable dates take the median."""
+    """Hosting years at the fixed as-of date; unreadable dates take the median."""
     raw = read_table(spark, root, "listings_raw", ["src_order", "host_since"])
     df = C.with_tenure(raw).withColumn("valid_date", P.iso_date("host_since").isNotNull())
     df = C.impute_median(df, ["years_as_host"])

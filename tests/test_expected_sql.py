@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from roomrate.plans import cleaning_jobs as CJ
-from roomrate.plans.reference_sql import statements
+from roomrate.plans.expected_sql import statements
 
 JOBS = {
     "relabel_city_names": CJ.relabel_city_names,
