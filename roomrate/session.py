@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +38,21 @@ def build_session(master: str | None = None, conf: dict | None = None) -> SparkS
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; an error when none is set."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder that `spark.checkpoint.dir` names.
+
+    It stays the same in every application, so a later one finds what an earlier
+    one finished. A session on a single machine may leave it unset and then gets
+    a temporary folder; on a cluster that is an error, because executors could
+    not read each other's files.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(or call SparkContext.setCheckpointDir) before running roomrate jobs"
-        )
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = "file://" + tempfile.mkdtemp(prefix="roomrate-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
