@@ -69,7 +69,7 @@ def _post(bands: list[Band], common: np.ndarray) -> Callable:
     """Of each band's signatures, those that the set posts: the rarest, or all with deletions."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, posted = [], []
+            ids, posted, need = [], [], []
             for set_id, size, values in zip(*(batch.column(k) for k in range(3)), strict=True):
                 values = values.values.to_numpy().view(np.uint64)
                 for band in bands_of(size.as_py(), bands):
@@ -80,10 +80,12 @@ def _post(bands: list[Band], common: np.ndarray) -> Callable:
                         part = part[order[:band.post]]
                     posted.append(part)
                     ids.append(np.full(len(part), set_id.as_py()))
+                    need.append(np.full(len(part), band.need, np.int32))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([np.zeros(0, np.int64), *ids])),
-                 pa.array(np.concatenate([np.zeros(0, np.uint64), *posted]).view(np.int64))],
-                ["set_id", "signature"])
+                 pa.array(np.concatenate([np.zeros(0, np.uint64), *posted]).view(np.int64)),
+                 pa.array(np.concatenate([np.zeros(0, np.int32), *need]))],
+                ["set_id", "signature", "need"])
     return run
 
 
@@ -146,10 +148,12 @@ def _links(docs: DataFrame, sets: DataFrame, classes: DataFrame, bands: list[Ban
     common[cells["cell"].to_numpy(np.int64)] = cells["count"]
 
     posted = single.select("set_id", "n_shingles", "signatures").mapInArrow(
-        _post(bands, common), "set_id long, signature long")
+        _post(bands, common), "set_id long, signature long, need int")
     shared = saved(posted.groupBy("signature").agg(F.count("*").alias("members"))
                    .filter("members > 1"))
     posted = saved(narrow_join(posted, shared, "signature"))
+    enough = posted.groupBy("set_id", "need").count().filter("count >= need").drop("count")
+    posted = saved(posted.join(enough, ["set_id", "need"]))
 
     home = posted.groupBy("set_id").agg(F.max(F.struct("members", "signature")).alias("home"))
     home = saved(home.join(classes, "set_id").select(
@@ -159,9 +163,13 @@ def _links(docs: DataFrame, sets: DataFrame, classes: DataFrame, bands: list[Ban
         .alias("parts")).select(
             "set_id", "first_doc",
             F.xxhash64("signature", "parts", F.expr("pmod(xxhash64(set_id), parts)")).alias("block")))
-    meet = saved(posted.join(home, "set_id").select("signature", "block").distinct())
-    pairs = (meet.join(meet.withColumnRenamed("block", "other"), "signature")
-             .filter("block <= other").select("block", "other").distinct())
+    meet = saved(posted.join(home, "set_id").groupBy("signature", "need", "block").agg(
+        F.count("*").alias("sets")))
+    pairs = (meet.join(meet.select("signature", "need", F.col("block").alias("other"),
+                                   F.col("sets").alias("others")), ["signature", "need"])
+             .filter("block < other or block = other and sets > 1")
+             .groupBy("block", "other", "need").count().filter("count >= need")
+             .select("block", "other").distinct())
     pairs = saved(pairs.select("block", "other", F.explode(F.array_distinct(F.array("block", "other")))
                                .alias("part")))
     members = home.select("set_id", F.col("block").alias("part")).join(pairs, "part").drop("part")

@@ -40,6 +40,7 @@ class Band:
     partner: int      # smallest size that can be similar to a set of this band
     segments: int
     post: int         # subsets posted by each set; 0: all segments, with deletions
+    need: int         # signatures that two similar sets share at least
 
 
 def _subset_cost(size: float, segments: int, post: int, sets: int) -> float:
@@ -64,12 +65,13 @@ def plan_bands(sets: int, numerator: int, denominator: int, largest: int = 2 **
         partner = -(-low * numerator // denominator)
         differ = 2 * high * (denominator - numerator) // (denominator + numerator)
         if differ:
-            halves, post, size = differ // 2 + 1, differ + 1, (low + high) / 2
+            extra, halves, size = differ // 4, differ // 2 + 1, (low + high) / 2
+            segments, post = 2 * (differ + 1), differ + 1 + extra
             if differ <= 200 and (_deletion_cost(size, halves, sets)
-                                  < _subset_cost(size, 2 * post, post, sets)):
-                bands.append(Band(low, high, partner, halves, 0))
+                                  < _subset_cost(size, segments, post, sets)):
+                bands.append(Band(low, high, partner, halves, 0, 1))
             else:
-                bands.append(Band(low, high, partner, 2 * post, post))
+                bands.append(Band(low, high, partner, segments, post, 1 + extra))
         low = high + 1
     return bands
 
