@@ -60,8 +60,8 @@ def _describe(width: int, bands: list[Band]) -> Callable:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                 _signed([np.concatenate([np.zeros(0, np.uint64), *x]) for x in own])],
-                ["doc_id", "n_shingles", "set_id", "signatures"])
+                 _signed([np.concatenate([np.zeros(0, np.uint64), *x]) for x in own]), batch.column(2)],
+                ["doc_id", "n_shingles", "set_id", "signatures", "text_key"])
     return run
 
 
@@ -182,7 +182,7 @@ def _links(docs: DataFrame, sets: DataFrame, classes: DataFrame, bands: list[Ban
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, numerator: int = 80,
                           denominator: int = 100) -> DataFrame:
-    """Per row of docs: doc_id, n_shingles and component_id.
+    """Per row of docs: doc_id, n_shingles, component_id and text_key (the text's hash).
 
     Two documents are linked if their shingles' Jaccard similarity is at least
     numerator / denominator; component_id is the smallest doc_id that links lead
@@ -190,10 +190,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, numerator: int = 80,
     linked with nothing. Rows that repeat a doc_id are kept; they share its text's
     group. Of other columns, none is read.
     """
-    docs = docs.select("doc_id", F.col("text").cast("binary").alias("data"))
+    docs = docs.select("doc_id", F.col("text").cast("binary").alias("data"), F.xxhash64("text").alias("text_key"))
     bands = plan_bands(max(docs.count(), 1), numerator, denominator)
     sets = saved(docs.mapInArrow(_describe(width, bands),
-                                 "doc_id long, n_shingles long, set_id long, signatures array<long>"))
+                                 "doc_id long, n_shingles long, set_id long, signatures array<long>, "
+                                 "text_key long"))
     classes = saved(sets.filter("set_id is not null").groupBy("set_id", "n_shingles").agg(
         F.min("doc_id").alias("first_doc"), F.count("*").alias("documents")))
     roots = connected_components(_links(docs, sets, classes, bands, width, numerator, denominator))
@@ -202,8 +203,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, numerator: int = 80,
     first = groups.groupBy("root").agg(F.min("first_doc").alias("component_id"),
                                        F.sum("documents").alias("documents")).filter("documents > 1")
     named = saved(groups.select("set_id", "root").join(first, "root").select("set_id", "component_id"))
-    return narrow_join(sets.select("doc_id", "n_shingles", "set_id"), named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return narrow_join(sets.drop("signatures"), named, "set_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key")
 
 
 def link_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -46,3 +46,19 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def pick_rows(docs: DataFrame, chosen: DataFrame, *extra: str, once: bool = False) -> DataFrame:
+    """Rows of docs whose doc_id and text_key (the text's hash) are in chosen, with its extra columns.
+
+    once: of rows that repeat both id and text, one stays.
+    """
+    keys = chosen.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+        F.count("*").alias("_rows"), *(F.first(c).alias(c) for c in extra))
+    on = F.col("_id").eqNullSafe(docs["doc_id"]) & F.col("_key").eqNullSafe(F.xxhash64(docs["text"]))
+    keys = saved(keys)
+    if not once or keys.filter("_rows > 1").isEmpty():
+        return docs.join(keys, on).select(*docs.columns, *extra)
+    single, repeated = keys.filter("_rows = 1"), keys.filter("_rows > 1")
+    return docs.join(single, on, "left_semi").union(
+        docs.join(repeated, on, "left_semi").dropDuplicates(["doc_id", "text"]))
