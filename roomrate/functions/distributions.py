@@ -72,16 +72,13 @@ def studentized_range_cdf(q: float, k: int, df: float) -> float:
         return float("nan")
     if q <= 0:
         return 0.0
-    if df > 50000:
-        return float(_range_cdf_known_sigma(np.array([q]), k)[0])
     sd = 1.0 / math.sqrt(2.0 * df)
     lo, hi = (max(1e-12, 1 - 14 * sd), 1 + 14 * sd) if df >= 20 else (1e-12, 9.0)
     s = 0.5 * (hi - lo) * _S_NODES + 0.5 * (hi + lo)
     ws = 0.5 * (hi - lo) * _S_WEIGHTS
-    log_g = (math.log(2.0) + (df / 2) * math.log(df / 2) - math.lgamma(df / 2)
-             + (df - 1) * np.log(s) - df * s * s / 2)
-    g = np.exp(log_g)
-    return float(np.clip(np.sum(ws * g * _range_cdf_known_sigma(q * s, k)), 0.0, 1.0))
+    log_g = (df - 1) * np.log(s) - df * (s - 1) * (s + 1) / 2
+    g = ws * np.exp(log_g)
+    return float(np.clip(np.sum(g / g.sum() * _range_cdf_known_sigma(q * s, k)), 0.0, 1.0))
 
 
 def studentized_range_sf(q: float, k: int, df: float) -> float:

@@ -84,11 +84,12 @@ def tenure_years(c, as_of: str = config.TENURE_AS_OF) -> Column:
 def item_list(c) -> Column:
     """A JSON or single-quoted list of names to stripped, lower-cased names.
 
-    Anything that is not a list (an object, junk, null) gives the empty list.
+    Anything that is not one list (an object, junk, null, text after the list) gives the
+    empty list. Parsed as the only element of an outer list, the text must end with it.
     Order and repeats are kept; a null element reads as the text 'none'.
     """
-    parsed = F.from_json(_col(c), "array<string>")
-    items = F.coalesce(parsed, F.array().cast("array<string>"))
+    parsed = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<array<string>>")
+    items = F.coalesce(F.when(F.size(parsed) == 1, parsed[0]), F.array().cast("array<string>"))
     return F.transform(items, lambda x: F.lower(strip(F.coalesce(x, F.lit("None")))))
 
 

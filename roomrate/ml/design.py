@@ -51,9 +51,15 @@ def numeric_feature_columns(df: DataFrame, indicators: list[str], with_indicator
 
 
 def category_levels(train: DataFrame, cols: list[str]) -> dict[str, list[str]]:
-    """Sorted (binary order) distinct training values per column, null as 'Unknown'."""
+    """Sorted (binary order) distinct training values per column, null as 'Unknown'.
+
+    Cleaning drops columns without any value; such a column counts as all null.
+    """
     levels = {}
     for c in cols:
+        if c not in train.columns:
+            levels[c] = [config.UNKNOWN]
+            continue
         rows = train.select(F.coalesce(F.col(c), F.lit(config.UNKNOWN)).alias("v")).distinct() \
             .orderBy("v").collect()
         levels[c] = [r["v"] for r in rows]
@@ -81,8 +87,7 @@ def fit_linear_design(train: DataFrame, numeric: list[str],
     scaler = fit_linear_scaler(train, numeric)
     levels = category_levels(train, categorical)
     sel = [f"{_sql_expr(scaler, c)} AS {_q('__n_' + c)}" for c in numeric]
-    sel += [f"coalesce({_q(c)}, {_str_lit(config.UNKNOWN)}) AS {_q('__c_' + c)}"
-            for c in categorical]
+    sel += [f"{_category_expr(train, c)} AS {_q('__c_' + c)}" for c in categorical]
     sql = SQLTransformer(statement="SELECT *, " + ", ".join(sel) + " FROM __THIS__")
     stages = [sql]
     names = list(numeric)
@@ -96,13 +101,20 @@ def fit_linear_design(train: DataFrame, numeric: list[str],
     if categorical:
         indexed = PipelineModel(stages).transform(train.limit(1))
         enc = OneHotEncoder(inputCols=["__i_" + c for c in categorical], outputCols=onehot_out,
-                            dropLast=True, handleInvalid="keep").fit(indexed)
+                            dropLast=True, handleInvalid="error").fit(indexed)
+        if [n - 1 for n in enc.categorySizes] != [len(levels[c]) for c in categorical]:
+            raise ValueError("one-hot columns do not match the category names")
         stages.append(enc)
     stages.append(VectorAssembler(inputCols=["__n_" + c for c in numeric] + onehot_out,
                                   outputCol=FEATURES))
     return FittedDesign(PipelineModel(stages), names, list(numeric), list(categorical), levels)
 
 
+def _category_expr(train: DataFrame, c: str) -> str:
+    unknown = _str_lit(config.UNKNOWN)
+    return f"coalesce({_q(c)}, {unknown})" if c in train.columns else unknown
+
+
 def _sql_expr(scaler, c: str) -> str:
     x = f"CAST({_q(c)} AS DOUBLE)"
     if c in scaler.logged:
@@ -124,7 +136,7 @@ def fit_tree_design(train: DataFrame, numeric: list[str],
     for c in categorical:
         pairs = ", ".join(f"{_str_lit(v)}, {i}.0D" for i, v in enumerate(levels[c]))
         m = f"map({pairs})" if pairs else "map()"
-        key = f"coalesce({_q(c)}, {_str_lit(config.UNKNOWN)})"
+        key = _category_expr(train, c)
         sel.append(f"coalesce(try_element_at({m}, {key}), -1.0D) AS {_q('__n_' + c)}")
     sql = SQLTransformer(statement="SELECT *, " + ", ".join(sel) + " FROM __THIS__")
     cols = list(numeric) + list(categorical)

@@ -83,7 +83,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     r = responses.dropDuplicates(["response_id"])
     body = F.from_json("body", RESPONSE_BODY_SCHEMA)
-    ok = F.json_object_keys("body").isNotNull()
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")  # no text after it
+    ok = F.json_object_keys("body").isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
     return r.withColumn("_b", body).select(
         "response_id", "lat_cell", "lon_cell", "requested_at", "http_status",
         ok.alias("parse_ok"),

@@ -42,7 +42,8 @@ def _clean(spark, root) -> DataFrame:
 
 def describe_numeric_columns(spark: SparkSession, root: str) -> DataFrame:
     df = enriched_listings(spark, root)
-    return A.describe(df, [c for c in DESCRIBE_COLUMNS if c in df.columns])
+    absent = {c: F.lit(None).cast("double") for c in DESCRIBE_COLUMNS if c not in df.columns}
+    return A.describe(df.withColumns(absent), DESCRIBE_COLUMNS)
 
 
 def city_price_stats(spark: SparkSession, root: str) -> DataFrame:

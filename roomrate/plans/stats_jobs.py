@@ -121,11 +121,12 @@ def price_trend_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def welch_from_moments(n1, m1, v1, n2, m2, v2) -> dict[str, Column]:
     """Welch t, its degrees of freedom, the upper-tail p and Cohen's d."""
-    se2 = v1 / n1 + v2 / n2
+    e1, e2 = F.try_divide(v1, n1), F.try_divide(v2, n2)
+    se2 = e1 + e2
     diff = m1 - m2
-    t = diff / F.sqrt(se2)
-    dof = se2 * se2 / ((v1 / n1) * (v1 / n1) / (n1 - 1) + (v2 / n2) * (v2 / n2) / (n2 - 1))
-    pooled = F.sqrt(((n1 - 1) * v1 + (n2 - 1) * v2) / (n1 + n2 - 2))
+    t = F.try_divide(diff, F.sqrt(se2))
+    dof = F.try_divide(se2 * se2, F.try_divide(e1 * e1, n1 - 1) + F.try_divide(e2 * e2, n2 - 1))
+    pooled = F.sqrt(F.try_divide((n1 - 1) * v1 + (n2 - 1) * v2, n1 + n2 - 2))
     ok = (n1 >= 2) & (n2 >= 2)
     p = D.t_upper(t, dof)
     return {
@@ -134,7 +135,7 @@ def welch_from_moments(n1, m1, v1, n2, m2, v2) -> dict[str, Column]:
         "df": F.when(ok, dof),
         "p_upper": F.when(ok, p),
         "significant": F.when(ok, p < 0.05),
-        "cohens_d": F.when(ok, F.when(pooled == 0, F.lit(0.0)).otherwise(diff / pooled)),
+        "cohens_d": F.when(ok, F.when(pooled == 0, F.lit(0.0)).otherwise(F.try_divide(diff, pooled))),
     }
 
 
@@ -179,7 +180,7 @@ def anova(df: DataFrame, value: str, group: str, test: str) -> DataFrame:
     tot = tot.withColumn("ssb", ssb)
     d1 = (F.col("k") - 1).cast("double")
     d2 = (F.col("n") - F.col("k")).cast("double")
-    fstat = F.try_divide(F.col("ssb") / d1, F.col("ssw") / d2)
+    fstat = F.try_divide(F.try_divide("ssb", d1), F.try_divide("ssw", d2))
     return tot.select(
         F.lit(test).alias("test"), F.col("n").cast("bigint"), F.col("k").cast("int"),
         fstat.alias("f"), D.f_upper(fstat, d1, d2).alias("p"),
@@ -217,7 +218,7 @@ def tukey_hsd(df: DataFrame, value: str, group: str, test: str) -> DataFrame:
     """All group pairs g1 < g2: mean difference, adjusted p, 95% interval, reject flag."""
     g = group_moments(df, value, group).withColumn(group, F.col(group).cast("string"))
     a = anova(df, value, group, test).select(
-        "k", "n", (F.col("ssw") / (F.col("n") - F.col("k"))).alias("msw")).first()
+        "k", "n", F.try_divide("ssw", F.col("n") - F.col("k")).alias("msw")).first()
     left = g.select(F.col(group).alias("group1"), F.col("n").alias("n1"),
                     F.col("mean").alias("m1"))
     right = g.select(F.col(group).alias("group2"), F.col("n").alias("n2"),
@@ -228,7 +229,7 @@ def tukey_hsd(df: DataFrame, value: str, group: str, test: str) -> DataFrame:
     se = F.sqrt(F.col("msw") / 2 * (1 / F.col("n1") + 1 / F.col("n2")))
     pairs = pairs.withColumns({"meandiff": F.col("m2") - F.col("m1"), "se": se})
     tukey = F.pandas_udf(_tukey_tail, "struct<p_adj: double, q95: double>")
-    pairs = pairs.withColumn("_t", tukey(F.abs("meandiff") / F.col("se"), F.col("k"),
+    pairs = pairs.withColumn("_t", tukey(F.try_divide(F.abs("meandiff"), "se"), F.col("k"),
                                               (F.col("n") - F.col("k")).cast("double")))
     return pairs.select(
         F.lit(test).alias("test"), "group1", "group2", "meandiff",
