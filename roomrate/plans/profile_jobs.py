@@ -3,6 +3,8 @@ price distributions, neighbourhood rankings, samples and sketches."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ KDE_POINTS = 200
 KDE_BANDWIDTH = 0.08
 EXTREMES_K = 15
 EXTREMES_MIN_LISTINGS = 10
+SCORE_BANDWIDTH = 3.0
+SCORE_MIN_LISTINGS = 10
 SAMPLE_N = 5000
 MAP_SAMPLE_N = 2000
 SAMPLE_SEED = 42
@@ -88,6 +92,48 @@ def box_plot_stats(spark: SparkSession, root: str) -> DataFrame:
     return A.box_stats(_clean(spark, root), "price_usd", ["city", "room_type"])
 
 
+def city_score_densities(spark: SparkSession, root: str) -> DataFrame:
+    """Density of each score from 0 to 100 per city with enough fully scored listings."""
+    scored = enriched_listings(spark, root).select("city", *config.SCORE_COLUMNS).dropna()
+    long = scored.select("city", *[F.col(c).cast("double") for c in config.SCORE_COLUMNS]).unpivot(
+        "city", config.SCORE_COLUMNS, "score", "value")
+    counts = long.groupBy("city", "score", "value").agg(F.count(F.lit(1)).alias("k"))
+    points = counts.withColumn("x", F.explode(F.sequence(F.lit(0), F.lit(100))))
+    z = (F.col("x") - F.col("value")) / SCORE_BANDWIDTH
+    out = points.groupBy("city", "score", "x").agg(
+        F.sum("k").alias("n"), F.sum(F.col("k") * F.exp(-z * z / 2)).alias("s"))
+    return out.filter(F.col("n") >= SCORE_MIN_LISTINGS).select(
+        "city", "score", "x", "n",
+        (F.col("s") / (F.col("n") * SCORE_BANDWIDTH * math.sqrt(2 * math.pi))).alias("density"))
+
+
+def feature_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot figures of each numeric feature over the listings that have them all."""
+    full = enriched_listings(spark, root)
+    absent = {c: F.lit(None).cast("double") for c in SCALE_COLUMNS if c not in full.columns}
+    full = nan_as_null(full.withColumns(absent).select(*SCALE_COLUMNS)).dropna()
+    long = full.select(*[F.col(c).cast("double") for c in SCALE_COLUMNS]).unpivot(
+        [], SCALE_COLUMNS, "column_name", "value")
+    ends = long.groupBy("column_name").agg(F.min("value").alias("min"), F.max("value").alias("max"))
+    stats = A.box_stats(long, "value", ["column_name"]).join(ends, "column_name")
+    names = spark.createDataFrame([(c,) for c in SCALE_COLUMNS], "column_name string")
+    return names.join(F.broadcast(stats), "column_name", "left").select(
+        "column_name", F.coalesce("listings", F.lit(0)).cast("bigint").alias("rows"), "min", "lower_whisker",
+        "q1", "median", "q3", "upper_whisker", "max",
+        F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
+
+
+def enriched_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the scored clean listings that still have gaps, most incomplete first."""
+    df = nan_as_null(enriched_listings(spark, root))
+    names = [c for c in df.columns if not c.startswith(config.AMENITY_PREFIX)]
+    counts = df.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in names])
+    long = counts.unpivot("_n", names, "column_name", "nulls").filter("nulls > 0")
+    order = Window.orderBy(F.col("nulls").desc(), F.col("column_name"))
+    return long.select("column_name", F.col("nulls").cast("bigint"), (F.col("nulls") / F.col("_n")).alias("share"),
+                       F.row_number().over(order).cast("int").alias("rank"))
+
+
 def price_tier_rows(spark: SparkSession, root: str) -> DataFrame:
     """Scored listings labelled Low / Mid / High by nearest-rank log-price tertiles."""
     df = enriched_listings(spark, root).filter(

@@ -13,6 +13,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import posixpath
 import re
 import uuid
 
@@ -52,8 +53,8 @@ def header_columns(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader(io.StringIO(first[0])))
 
 
-def read_snapshot(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-    """One landed file with declared types; returns the rows and the kept columns it lacks."""
+def read_snapshot(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, list[str]]:
+    """One landed file, or parts of it with the same header, with declared types; returns the rows and the kept columns it lacks."""
     cols = header_columns(spark, path)
     schema = ", ".join(f"`{c}` {config.RAW_TYPES.get(c, 'string')}" for c in cols)
     reader = spark.read.schema(schema)
@@ -95,39 +96,47 @@ class SnapshotStore:
         return json.loads(text) if text else {"files": {}}
 
     def ingest(self, file_path: str, snapshots: DataFrame) -> dict | None:
-        """Ingest one landed file unless done; returns its report (missing columns)."""
+        """Ingest one landed file, or those parts of it that are new.
+
+        Returns its report (missing columns), or None if nothing is new.
+        """
         m = self.manifest()
         key = snapshot_key(file_path)
-        if key is None or key in m["files"]:
+        known = m["files"].get(key, {"parts": [], "folders": []})
+        parts = [p for p, _, _ in S.list_files(self.spark, file_path)]
+        parts = [p for p in parts if posixpath.basename(p) not in known["parts"]]
+        if key is None or not parts:
             return None
         row = snapshot_keys(snapshots).filter(F.col("key") == key).select(
             "snapshot_id", "city").first()
         if row is None:
             return None
-        df, missing = read_snapshot(self.spark, file_path)
+        df, missing = read_snapshot(self.spark, parts)
         rows = conform(df, row["city"], int(row["snapshot_id"])).drop("city")
         folder = f"{self.path}/city={row['city']}/file={key.replace('/', '_')}-" \
                  f"{uuid.uuid4().hex[:8]}"
         rows.write.mode("errorifexists").parquet(folder)
         m = self.manifest()
-        m["files"][key] = {"folder": folder, "snapshot_id": int(row["snapshot_id"]),
+        m["files"][key] = {"folders": [*known["folders"], folder], "snapshot_id": int(row["snapshot_id"]),
+                           "parts": [*known["parts"], *map(posixpath.basename, parts)],
                            "missing_columns": missing}
         S.write_text(self.spark, self.manifest_path, json.dumps(m))
         return m["files"][key]
 
     def table(self) -> DataFrame:
-        folders = [v["folder"] for v in self.manifest()["files"].values()]
+        folders = [f for v in self.manifest()["files"].values() for f in v["folders"]]
         if not folders:
             schema = ", ".join(f"{c} {config.RAW_TYPES[c]}" for c in config.RAW_COLUMNS)
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.option("basePath", self.path).parquet(*folders)
         return df.select(*config.RAW_COLUMNS)
 
-    def missing_report(self) -> DataFrame:
-        rows = [(k, v["snapshot_id"], v["missing_columns"])
-                for k, v in sorted(self.manifest()["files"].items())]
-        return self.spark.createDataFrame(rows, "file string, snapshot_id bigint, "
-                                                "missing_columns array<string>")
+    def missing_report(self, snapshots: DataFrame) -> DataFrame:
+        """Per ingested file the kept columns that its header lacks."""
+        rows = [(v["snapshot_id"], sorted(v["missing_columns"])) for v in self.manifest()["files"].values()]
+        report = self.spark.createDataFrame(rows, "snapshot_id bigint, missing_columns array<string>")
+        return report.join(snapshots, "snapshot_id").select(
+            "snapshot_id", "city", "source_uri", F.size("missing_columns").alias("missing"), "missing_columns")
 
 
 def landed_files(spark: SparkSession, landing: str) -> list[str]:

@@ -67,15 +67,14 @@ def stream_snapshot_files(spark: SparkSession, landing: str, snapshots: DataFram
                           checkpoint: str) -> DataFrame:
     """Ingest snapshot files as they land under `landing` into the store at `out`.
 
-    The file stream lists new part files; each micro-batch ingests the landed
-    snapshot paths it names. A file landing again under the same name is
+    The file stream lists new files, plain or parts of a folder; each micro-batch
+    ingests what is new of the snapshots it names. A file landing again under the same name is
     skipped by the stream's file log and by the store's manifest.
     """
     store = SN.SnapshotStore(spark, out)
     files = (spark.readStream.format("binaryFile")
              .schema("path string, modificationTime timestamp, length bigint, content binary")
-             .option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "part-*").load(landing).select("path"))
+             .option("recursiveFileLookup", "true").load(landing).select("path"))
 
     def apply(batch: DataFrame, epoch: int) -> None:
         paths = sorted({p[:SN.SNAPSHOT_KEY_PATTERN.search(p).end()]
