@@ -30,7 +30,6 @@ ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.
 
 @functools.cache
 def _tokenizer(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
     return Tokenizer.from_str(definition)
 
 
