@@ -137,6 +137,40 @@ def _compare(numerator: int, denominator: int) -> Callable:
     return run
 
 
+def _members(placed: DataFrame, home: DataFrame) -> DataFrame:
+    """The sets to compare for each pair of blocks: block, other, set_id.
+
+    Two blocks are compared if they share as many signatures as similar sets must. Where few
+    of a block's postings are shared with the other one, only the sets that have enough of
+    them take part; otherwise picking sets would cost more than it saves, and all do.
+    """
+    meet = saved(placed.groupBy("signature", "need", "block").agg(F.count("*").alias("sets")))
+    both = meet.join(meet.select("signature", "need", F.col("block").alias("other"),
+                                 F.col("sets").alias("others")), ["signature", "need"]).filter(
+        "block < other or block = other and sets > 1")
+    pairs = both.groupBy("block", "other", "need").agg(
+        F.count("*").alias("shared"), F.sum("sets").alias("sets"), F.sum("others").alias("others")).filter(
+            "shared >= need")
+    sides = F.expr("""explode(array_distinct(array(struct(block as part, sets as postings),
+                                                   struct(other as part, others as postings))))""")
+    sides = pairs.select("block", "other", "need", sides.alias("side")).select("block", "other", "need", "side.*")
+    sizes = home.groupBy(F.col("block").alias("part")).agg(F.count("*").alias("size"))
+    sides = saved(sides.join(sizes, "part").withColumn("whole", F.expr("2 * postings > need * size")))
+
+    whole = sides.filter("whole").select("block", "other", "part").distinct().join(
+        home.select("set_id", F.col("block").alias("part")), "part")
+    few = both.select("signature", "need", "block", "other").join(
+        sides.filter("not whole").select("block", "other", "need", "part"), ["block", "other", "need"])
+    few = few.join(placed.withColumnRenamed("block", "part"), ["signature", "need", "part"]).groupBy(
+        "block", "other", "part", "need", "set_id").count().filter("count >= need")
+    columns = ["block", "other", "part", "set_id"]
+    members = saved(whole.select(*columns).union(few.select(*columns)).distinct())
+    met = members.groupBy("block", "other").agg(
+        F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("sets")).filter(
+            "sets > 1 and least = block and most = other").select("block", "other")
+    return members.join(met, ["block", "other"]).select("block", "other", "set_id")
+
+
 def _links(docs: DataFrame, sets: DataFrame, classes: DataFrame, bands: list[Band],
            width: int, numerator: int, denominator: int) -> DataFrame:
     repeated = saved(classes.filter("documents > 1").select("set_id", "first_doc"))
@@ -163,16 +197,8 @@ def _links(docs: DataFrame, sets: DataFrame, classes: DataFrame, bands: list[Ban
         .alias("parts")).select(
             "set_id", "first_doc",
             F.xxhash64("signature", "parts", F.expr("pmod(xxhash64(set_id), parts)")).alias("block")))
-    meet = saved(posted.join(home, "set_id").groupBy("signature", "need", "block").agg(
-        F.count("*").alias("sets")))
-    pairs = (meet.join(meet.select("signature", "need", F.col("block").alias("other"),
-                                   F.col("sets").alias("others")), ["signature", "need"])
-             .filter("block < other or block = other and sets > 1")
-             .groupBy("block", "other", "need").count().filter("count >= need")
-             .select("block", "other").distinct())
-    pairs = saved(pairs.select("block", "other", F.explode(F.array_distinct(F.array("block", "other")))
-                               .alias("part")))
-    members = home.select("set_id", F.col("block").alias("part")).join(pairs, "part").drop("part")
+    placed = posted.join(home, "set_id").select("set_id", "signature", "need", "block")
+    members = saved(_members(placed, home))
 
     texts = narrow_join(docs, home.select("set_id", F.col("first_doc").alias("doc_id")), "doc_id")
     tokens = saved(texts.select("set_id", "data").mapInArrow(_tokens(width), "set_id long, tokens binary"))

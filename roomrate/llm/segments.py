@@ -43,14 +43,13 @@ class Band:
     need: int         # signatures that two similar sets share at least
 
 
-def _subset_cost(size: float, segments: int, post: int, sets: int) -> float:
-    """Postings of one set, plus the sets it meets because too few of its subsets are rare."""
+def _subset_cost(size: float, segments: int, post: int, need: int, sets: int) -> float:
+    """Postings of one set, plus the sets it meets because `need` of its posted subsets are common."""
     common = math.exp(-size / segments * (1 - COMMON_SHARE))
-    spare, excess, p = segments - post, 0.0, (1 - common) ** segments
-    for k in range(segments + 1):
-        excess += max(0, k - spare) * p
-        p *= (segments - k) / (k + 1) * common / (1 - common)
-    return post + sets * excess
+    meets = sum(math.exp(math.lgamma(segments + 1) - math.lgamma(k + 1) - math.lgamma(segments - k + 1)
+                         + k * math.log(common) + (segments - k) * math.log1p(-common))
+                for k in range(segments - post + need, segments + 1))
+    return post + sets * meets
 
 
 def _deletion_cost(size: float, segments: int, sets: int) -> float:
@@ -68,7 +67,7 @@ def plan_bands(sets: int, numerator: int, denominator: int, largest: int = 2 **
             extra, halves, size = differ // 4, differ // 2 + 1, (low + high) / 2
             segments, post = 2 * (differ + 1), differ + 1 + extra
             if differ <= 200 and (_deletion_cost(size, halves, sets)
-                                  < _subset_cost(size, segments, post, sets)):
+                                  < _subset_cost(size, segments, post, 1 + extra, sets)):
                 bands.append(Band(low, high, partner, halves, 0, 1))
             else:
                 bands.append(Band(low, high, partner, segments, post, 1 + extra))
