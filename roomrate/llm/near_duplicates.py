@@ -189,10 +189,12 @@ def _links(docs: DataFrame, sets: DataFrame, classes: DataFrame, bands: list[Ban
     enough = posted.groupBy("set_id", "need").count().filter("count >= need").drop("count")
     posted = saved(posted.join(enough, ["set_id", "need"]))
 
-    home = posted.groupBy("set_id").agg(F.max(F.struct("members", "signature")).alias("home"))
-    home = saved(home.join(classes, "set_id").select(
-        "set_id", "first_doc", F.col("home.signature").alias("signature"),
-        F.ceil(F.col("home.members") / F.greatest(F.lit(1), F.least(
+    home = saved(posted.groupBy("set_id").agg(F.max(F.struct("members", "signature")).alias("home"))
+                 .select("set_id", F.col("home.signature").alias("signature")))
+    together = saved(home.groupBy("signature").agg(F.count("*").alias("together")))
+    home = saved(narrow_join(home, together, "signature").join(classes, "set_id").select(
+        "set_id", "first_doc", "signature",
+        F.ceil(F.col("together") / F.greatest(F.lit(1), F.least(
             F.lit(BLOCK_SETS), F.floor(BLOCK_SHINGLES / F.pow(2.0, F.ceil(F.log2("n_shingles")))))))
         .alias("parts")).select(
             "set_id", "first_doc",
