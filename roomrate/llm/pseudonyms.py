@@ -20,12 +20,17 @@ from roomrate.llm.tables import read_table, slices
 
 ROUNDS = 8
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
-PATTERN = re.compile(r"""
+ADDRESS_OR_DATE = r"""
     (?P<email>(?<![\w.+-])[\w.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b)
-  | (?P<phone>\+\d{1,3}[ ]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d))
   | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
-  | (?P<date>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-]))
-  | (?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?![ -]?\d))""", re.VERBOSE | re.ASCII)
+  | (?P<date>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-]))"""
+OTHER = re.sub(r"\?P<\w+>", "?:", ADDRESS_OR_DATE)
+#: cards is a run of digit groups that may hold card numbers beside other numbers.
+PATTERN = re.compile(rf"""{ADDRESS_OR_DATE}
+  | (?P<phone>\+\d{{1,3}}[ ]?\(?\d{{2,4}}\)?(?:[ -]?\d{{2,4}}){{2,4}}(?!\d))
+  | (?P<cards>(?<!\d)\d(?:\d|[ -](?!{OTHER})\d){{12,}}+)""", re.VERBOSE | re.ASCII)
+#: How cards are mostly written: in one piece, or in these groups.
+USUAL_CARD = re.compile(r"\d+|\d{4}([ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", re.ASCII)
 
 
 def permute(value: int, size: int, key: bytes) -> int:
@@ -60,13 +65,33 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def find_cards(run: str) -> list[tuple[int, int]]:
+    """Start and end of the valid card numbers in a run of digit groups, in order.
+
+    A card is a stretch of whole groups with 13 to 19 digits that passes the Luhn test. Where
+    such stretches overlap, usual layouts go first, then earlier and longer ones.
+    """
+    groups, found = [m.span() for m in re.finditer(r"\d+", run, re.ASCII)], []
+    for k, (start, _) in enumerate(groups):
+        digits = ""
+        for a, end in groups[k:k + 19]:
+            digits += run[a:end]
+            if len(digits) > 19:
+                break
+            if len(digits) > 12 and check_digit(digits[:-1]) == digits[-1]:
+                found.append((not USUAL_CARD.fullmatch(run, start, end), start, -end))
+    used, cards = bytearray(len(run)), []
+    for _, start, end in sorted(found):
+        if not any(used[start:-end]):
+            used[start:-end] = b"\1" * (-end - start)
+            cards.append((start, -end))
+    return sorted(cards)
+
+
 def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     """The value's pseudonym, or None if it is not valid."""
     if kind == "card":
-        digits = re.sub(r"\D", "", text)
-        if check_digit(digits[:-1]) != digits[-1]:
-            return None
-        new = permute_characters(digits[:-1], key)
+        new = permute_characters(re.sub(r"\D", "", text)[:-1], key)
         new = iter(new + check_digit(new))
         return re.sub(r"\d", lambda _: next(new), text)
     if kind == "ip":
@@ -83,17 +108,24 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return text[:start] + permute_characters(text[start:end], key) + text[end:]
 
 
-def replace_all(text: str, key: bytes) -> tuple[str, int]:
-    """The text with pseudonyms, and how many there are."""
-    count = 0
+def find_values(text: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of what looks like a personal value; cards are valid ones."""
+    for match in PATTERN.finditer(text):
+        if match.lastgroup == "cards":
+            yield from (("card", match.start() + a, match.start() + b) for a, b in find_cards(match[0]))
+        else:
+            yield match.lastgroup, *match.span()
 
-    def new(match: re.Match) -> str:
-        nonlocal count
-        found = pseudonym(match.lastgroup, match[0], key)
-        count += found is not None
-        return match[0] if found is None else found
 
-    return PATTERN.sub(new, text), count
+def replace_all(text: str, key: bytes) -> tuple[str, int]:
+    """The text with pseudonyms, and how many there are."""
+    parts, done, count = [], 0, 0
+    for kind, start, end in find_values(text):
+        new = pseudonym(kind, text[start:end], key)
+        if new is not None:
+            parts += text[done:start], new
+            done, count = end, count + 1
+    return "".join([*parts, text[done:]]), count
 
 
 def _replace(key: bytes) -> Callable:

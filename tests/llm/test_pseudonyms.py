@@ -23,3 +23,14 @@ def test_formats_and_links(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (2, None), (3, "")], "doc_id long, text string")
     assert sorted(map(tuple, pseudonymize(docs, b"k").collect()), key=repr) == [
         (1, new, 5), (1, new, 5), (2, None, 0), (3, "", 0)]
+
+
+def test_cards_beside_other_numbers():
+    cards = ["4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "4012888888881881"]
+    new = {card: replace_all(card, b"k")[0] for card in cards}
+    assert all(card != other for card, other in new.items())
+    for card in cards:
+        for text in ("{} 12/26", "{} 123", "7 {}", "12 {}-9", "{} 300.1.1.1", "{} 2023-02-30"):
+            assert replace_all(text.format(card), b"k") == (text.format(new[card]), 1)
+        for other in cards:
+            assert replace_all(f"{card} {other}", b"k") == (f"{new[card]} {new[other]}", 2)
