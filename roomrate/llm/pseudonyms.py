@@ -25,10 +25,14 @@ ADDRESS_OR_DATE = r"""
   | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
   | (?P<date>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-]))"""
 OTHER = re.sub(r"\?P<\w+>", "?:", ADDRESS_OR_DATE)
-#: cards is a run of digit groups that may hold card numbers beside other numbers.
+#: Digit groups that may hold card numbers beside other numbers.
+GROUPS = rf"(?<!\d)\d(?:\d|[ -](?!{OTHER})\d){{12,}}+"
+#: A phone number of another country than +1, where the number of digits is not fixed.
+ABROAD = rf"\+\d{{1,3}}[ ]?\(?\d{{2,4}}\)?(?:(?:[ -](?!{OTHER}))?\d{{2,4}}){{2,4}}(?!\d)"
 PATTERN = re.compile(rf"""{ADDRESS_OR_DATE}
-  | (?P<phone>\+\d{{1,3}}[ ]?\(?\d{{2,4}}\)?(?:[ -]?\d{{2,4}}){{2,4}}(?!\d))
-  | (?P<cards>(?<!\d)\d(?:\d|[ -](?!{OTHER})\d){{12,}}+)""", re.VERBOSE | re.ASCII)
+  | (?P<phone>\+1[ ]?\(?\d{{3}}\)?[ -]?\d{{3}}[ -]?\d{{4}}(?!\d))
+  | (?P<abroad>{ABROAD}) | (?P<groups>{GROUPS})""", re.VERBOSE | re.ASCII)
+GROUPS, ABROAD = (re.compile(x, re.VERBOSE | re.ASCII) for x in (GROUPS, ABROAD))
 #: How cards are mostly written: in one piece, or in these groups.
 USUAL_CARD = re.compile(r"\d+|\d{4}([ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", re.ASCII)
 
@@ -108,13 +112,30 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return text[:start] + permute_characters(text[start:end], key) + text[end:]
 
 
+def phone_end(text: str, start: int, end: int) -> int:
+    """Where a phone number ends that may have taken in the start of a card."""
+    cuts = []
+    for gap in re.finditer(r"[ -](?=\d)", text[start:end]):
+        cut = start + gap.start()
+        groups = ABROAD.fullmatch(text, start, cut) and GROUPS.match(text, cut + 1)
+        cards = find_cards(groups[0]) if groups else []
+        if cards and cards[0][0] == 0:
+            cuts.append((USUAL_CARD.fullmatch(groups[0], *cards[0]) is not None, cut))
+    return max(cuts)[1] if cuts else end
+
+
 def find_values(text: str) -> Iterator[tuple[str, int, int]]:
     """Kind, start and end of what looks like a personal value; cards are valid ones."""
-    for match in PATTERN.finditer(text):
-        if match.lastgroup == "cards":
-            yield from (("card", match.start() + a, match.start() + b) for a, b in find_cards(match[0]))
+    end = 0
+    while match := PATTERN.search(text, end):
+        kind, (start, end) = match.lastgroup, match.span()
+        if kind == "groups":
+            yield from (("card", start + a, start + b) for a, b in find_cards(match[0]))
+        elif kind == "abroad":
+            end = phone_end(text, start, end)
+            yield "phone", start, end
         else:
-            yield match.lastgroup, *match.span()
+            yield kind, start, end
 
 
 def replace_all(text: str, key: bytes) -> tuple[str, int]:

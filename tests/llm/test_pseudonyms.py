@@ -34,3 +34,14 @@ def test_cards_beside_other_numbers():
             assert replace_all(text.format(card), b"k") == (text.format(new[card]), 1)
         for other in cards:
             assert replace_all(f"{card} {other}", b"k") == (f"{new[card]} {new[other]}", 2)
+
+
+def test_all_kinds_side_by_side():
+    values = ["a.34@mail7.example.com", "34.b@example.org", "+1 (826) 555-4081", "+1 826 555 4081", "+44 20 7946 0958",
+              "190.137.223.204", "2024-02-29", "4111 1111 1111 1111", "4012888888881881"]
+    new = {value: replace_all(value, b"k")[0] for value in values}
+    assert all(value != other for value, other in new.items())
+    for first in values:
+        for second in values:
+            assert replace_all(f"{first} {second}", b"k") == (f"{new[first]} {new[second]}", 2), (first, second)
+    assert replace_all("+1 (826) 555-4081 12/26", b"k") == (new["+1 (826) 555-4081"] + " 12/26", 1)
