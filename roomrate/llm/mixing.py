@@ -4,7 +4,8 @@ Every document has a fixed pseudo-random position in its source. A source whose
 target is r times its size takes all of its documents floor(r) times, and those
 below a position threshold once more. The threshold is found from histograms: sum
 the words by position bucket, find the bucket in which the budget ends, and split
-only that one further. Nothing is sorted, and raising a target only adds documents.
+only that one further. The document at the threshold is passed over, and the search
+goes on behind it until no document fits the rest of the budget. Nothing is sorted.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def word_count(text: Column) -> Column:
 
 def _bucket(level: int) -> Column:
     """The position's leading bits, as many as `level` histograms resolve."""
-    return F.shiftrightunsigned("position", 64 - BUCKET_BITS * level)
+    return F.shiftrightunsigned("position", BUCKET_BITS * (LEVELS - level))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, max_repeats: int = 3) -> DataFrame:
@@ -53,57 +54,67 @@ def source_targets(sizes: DataFrame, weights: DataFrame, max_repeats: int = 3) -
                    * F.col("weight"), limit.cast("double"))).alias("target"))
 
 
-def _thresholds(docs: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source: how often it is taken whole, and the position below which once more."""
-    whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    edge = saved(targets.select("source", "source_size", "target", whole.alias("passes"),
-                                (F.col("target") - whole * F.col("source_size")).alias("budget"),
-                                F.lit(0).cast("bigint").alias("bucket")))
+def _thresholds(docs: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per source: the position before which all docs fit its budget, and the budget they leave."""
+    edge = budgets.select("source", "budget", F.lit(0).cast("bigint").alias("bucket"))
     keys = ["source", "bucket"]
     for level in range(1, LEVELS + 1):
-        inside = docs.withColumn("bucket", _bucket(level - 1) if level > 1 else F.lit(0).cast("bigint"))
-        inside = narrow_join(inside, edge.select(*keys), keys)
+        inside = narrow_join(docs.withColumn("bucket", _bucket(level - 1)), edge.select(*keys), keys)
         sums = inside.groupBy("source", _bucket(level).alias("part")).agg(F.sum("size").alias("words"))
         running = Window.partitionBy("source").orderBy("part")
         below = F.sum("words").over(running) - F.col("words")
-        sums = sums.withColumn("below", below).join(edge, "source").filter("below <= budget")
-        edge = saved(sums.groupBy("source", "source_size", "target", "passes").agg(
-            F.max(F.struct("part", "below", "budget")).alias("last")).select(
-                "source", "source_size", "target", "passes",
-                (F.col("last.budget") - F.col("last.below")).alias("budget"),
-                F.col("last.part").alias("bucket")))
-    return edge
-
-
-def _best_fit(sizes: DataFrame, edge: DataFrame) -> DataFrame:
-    """Per source the document beyond the threshold that fills what is left of the budget best."""
-    left = narrow_join(sizes, edge.select("source", "bucket", "budget"), "source").filter(
-        (_bucket(LEVELS) >= F.col("bucket")) & (F.col("size") > 0) & (F.col("size") <= F.col("budget")))
-    best = left.groupBy("source").agg(F.max(F.struct("size", "position")).alias("best"))
-    return edge.join(best, "source", "left").select(
-        "source", "source_size", "target", "passes", "bucket", F.col("best.position").alias("filler"))
+        sums = sums.withColumn("below", below).join(
+            edge.select("source", "budget"), "source").filter("below <= budget")
+        edge = saved(sums.groupBy("source").agg(
+            F.max(F.struct("part", "below", "words", "budget")).alias("last")).select(
+                "source", (F.col("last.budget") - F.col("last.below")).alias("budget"),
+                F.col("last.part").alias("bucket"), F.col("last.words").alias("words")))
+    fits = F.col("words") <= F.col("budget")  # only if nothing lies behind it
+    return edge.select("source", F.when(fits, F.col("budget") - F.col("words")).otherwise(
+        F.col("budget")).alias("budget"), (F.col("bucket") + fits.cast("int")).alias("threshold"))
+
+
+def _fillers(sizes: DataFrame, edge: DataFrame) -> DataFrame:
+    """Positions behind the threshold whose documents fill the rest of each source's budget."""
+    left = narrow_join(sizes, edge, "source").filter("position >= threshold").groupBy(
+        "source", "position").agg(F.sum("size").alias("size"))
+    taken = sizes.select("source", "position").limit(0)
+    while True:
+        left = saved(narrow_join(left, edge, "source").filter(
+            "position >= threshold and size > 0 and size <= budget").select("source", "position", "size"))
+        if left.isEmpty():
+            return saved(taken)
+        edge = _thresholds(left, edge)
+        taken = taken.union(narrow_join(left, edge, "source").filter("position < threshold").select(
+            "source", "position"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: int = 3) -> DataFrame:
     """Per row of docs: doc_id, size, source_size, target, taken, copies and text_key.
 
     copies is how often the mix takes the document, taken is that times its size in
-    words. Documents below the threshold leave less than one document's words of the
-    budget; the one that fits best into the rest is taken too. A null text has no words;
-    null is a source of its own. Rows that repeat a doc_id share their position and are
-    taken together. text_key is the text's hash. Empty tables give an empty result.
+    words. What a source misses of its target is less than any document that it could
+    still take. A null text has no words; null is a source of its own. Rows that repeat
+    a doc_id share their position and are taken together. text_key is the text's hash.
+    Empty tables give an empty result.
     """
+    position = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - BUCKET_BITS * LEVELS)
     sizes = saved(docs.select("doc_id", F.struct(F.col("source").alias("name")).alias("source"),
                               word_count(F.col("text")).alias("size"),
-                              F.xxhash64("doc_id").alias("position"), F.xxhash64("text").alias("text_key")))
+                              position.alias("position"), F.xxhash64("text").alias("text_key")))
     weights = weights.select(F.struct(F.col("source").alias("name")).alias("source"), "weight")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    edge = saved(_best_fit(sizes, _thresholds(sizes, source_targets(totals, weights, max_repeats))))
-    extra = ((_bucket(LEVELS) < F.col("bucket"))
-             | F.coalesce(F.col("position") == F.col("filler"), F.lit(False))).cast("int")
-    return narrow_join(sizes, edge, "source").withColumn("copies", F.col("passes") + extra).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
-        "copies", "text_key")
+    whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+    targets = saved(source_targets(totals, weights, max_repeats).withColumn("passes", whole).withColumn(
+        "budget", F.col("target") - F.col("passes") * F.col("source_size")))
+    edge = _thresholds(sizes, targets)
+    fillers = _fillers(sizes, edge).withColumn("filler", F.lit(True))
+    mixed = narrow_join(sizes, saved(targets.drop("budget").join(edge.drop("budget"), "source")), "source")
+    extra = (F.col("position") < F.col("threshold")) | F.coalesce("filler", F.lit(False))
+    return narrow_join(mixed, fillers, ["source", "position"], "left").withColumn(
+        "copies", F.col("passes") + extra.cast("int")).select(
+            "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+            "copies", "text_key")
 
 
 def rotating_weights(docs: DataFrame) -> DataFrame:

@@ -105,6 +105,16 @@ def test_mix_meets_targets(spark):
     assert found.filter("taken > 3 * size").isEmpty()
 
 
+def test_mix_passes_over_long_documents(spark):
+    """No source misses as much of its target as a document that it leaves out has words."""
+    docs = spark.createDataFrame([(k, "w " * (3 if k % 4 else 400), f"s{k // 4 % 6}") for k in range(1200)],
+                                 "doc_id long, text string, source string")
+    found = mixing.mix_sources(docs, mixing.rotating_weights(docs)).join(docs, "doc_id")
+    open_size = F.min(F.when(F.expr("copies <= floor(target / source_size)"), F.col("size")))
+    sums = found.groupBy("source").agg(F.first("target"), F.sum("taken"), open_size).collect()
+    assert len(sums) == 6 and all(0 <= target - taken < least for _, target, taken, least in sums), sums
+
+
 def test_mix_odd_rows(docs):
     found = mixing.mix_sources(docs, mixing.rotating_weights(docs))
     assert rows(found, "doc_id", "size") == expected(docs, lambda t: (len(WORD.findall(t)),))
