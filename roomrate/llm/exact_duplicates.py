@@ -89,18 +89,18 @@ def keep_longest(docs: DataFrame, fingerprint=_fingerprint) -> DataFrame:
 
     Texts are equal if they are identical without white space; null counts as empty.
     Of equal texts the row with the most code points stays, then the one with the
-    smallest doc_id; rows that repeat this doc_id with the same length all count as kept.
+    smallest doc_id, null first; rows that repeat this doc_id and text all count as kept.
     """
     rows = document_names(docs, fingerprint)
     groups = saved(rows.groupBy("level", "name").agg(
-        F.min(F.struct((-F.col("length")).alias("shorter"), "doc_id")).alias("best"),
+        F.min(F.struct((-F.col("length")).alias("shorter"), "doc_id", "text_key")).alias("best"),
         F.count("*").alias("group_size")).filter("group_size > 1").select(
             "level", "name", "group_size", F.col("best.doc_id").alias("keep_id"),
-            (-F.col("best.shorter")).alias("keep_length")))
+            F.col("best.text_key").alias("keep_key")))
     return narrow_join(rows, groups, ["level", "name"], "left").select(
-        "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
+        "doc_id", F.expr("if(group_size is null, doc_id, keep_id)").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
-        F.expr("keep_id is null or (keep_id = doc_id and keep_length = length)").alias("kept"),
+        F.expr("group_size is null or (keep_id <=> doc_id and keep_key = text_key)").alias("kept"),
         "text_sha256", "text_key")
 
 

@@ -173,9 +173,9 @@ def _members(placed: DataFrame, home: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, sets: DataFrame, classes: DataFrame, bands: list[Band],
            width: int, numerator: int, denominator: int) -> DataFrame:
-    repeated = saved(classes.filter("documents > 1").select("set_id", "first_doc"))
+    repeated = saved(classes.filter("documents > 1").select("set_id", "from_doc", "from_key"))
     single = narrow_join(sets.filter("set_id is not null"), repeated, "set_id", "left").filter(
-        "first_doc is null or first_doc = doc_id")
+        "from_key is null or (from_doc <=> doc_id and from_key = text_key)")
     cells = (single.select(F.explode("signatures").alias("s"))
              .groupBy(F.shiftrightunsigned("s", 64 - CELL_BITS).alias("cell")).count().toPandas())
     common = np.zeros(1 << CELL_BITS, np.int64)
@@ -193,17 +193,20 @@ def _links(docs: DataFrame, sets: DataFrame, classes: DataFrame, bands: list[Ban
                  .select("set_id", F.col("home.signature").alias("signature")))
     together = saved(home.groupBy("signature").agg(F.count("*").alias("together")))
     home = saved(narrow_join(home, together, "signature").join(classes, "set_id").select(
-        "set_id", "first_doc", "signature",
+        "set_id", "from_doc", "from_key", "signature",
         F.ceil(F.col("together") / F.greatest(F.lit(1), F.least(
             F.lit(BLOCK_SETS), F.floor(BLOCK_SHINGLES / F.pow(2.0, F.ceil(F.log2("n_shingles")))))))
         .alias("parts")).select(
-            "set_id", "first_doc",
+            "set_id", "from_doc", "from_key",
             F.xxhash64("signature", "parts", F.expr("pmod(xxhash64(set_id), parts)")).alias("block")))
     placed = posted.join(home, "set_id").select("set_id", "signature", "need", "block")
     members = saved(_members(placed, home))
 
-    texts = narrow_join(docs, home.select("set_id", F.col("first_doc").alias("doc_id")), "doc_id")
+    texts = narrow_join(docs, home.select("set_id", "from_doc", "from_key"),
+                        F.expr("from_doc <=> doc_id and from_key = text_key"))
     tokens = saved(texts.select("set_id", "data").mapInArrow(_tokens(width), "set_id long, tokens binary"))
+    if tokens.count() > home.count():  # rows that repeat both id and text
+        tokens = saved(tokens.dropDuplicates(["set_id"]))
     return members.join(tokens, "set_id").groupBy("block", "other").applyInPandas(
         _compare(numerator, denominator), "a long, b long")
 
@@ -224,7 +227,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, numerator: int = 80,
                                  "doc_id long, n_shingles long, set_id long, signatures array<long>, "
                                  "text_key long"))
     classes = saved(sets.filter("set_id is not null").groupBy("set_id", "n_shingles").agg(
-        F.min("doc_id").alias("first_doc"), F.count("*").alias("documents")))
+        F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "text_key")).alias("from"),
+        F.count("*").alias("documents")).select("*", F.col("from.doc_id").alias("from_doc"),
+                                                F.col("from.text_key").alias("from_key")).drop("from"))
     roots = connected_components(_links(docs, sets, classes, bands, width, numerator, denominator))
     groups = classes.join(roots, F.col("set_id") == F.col("node"), "left").withColumn(
         "root", F.coalesce("root", "set_id"))

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomrate.session import work_path
@@ -32,7 +32,7 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def narrow_join(rows: DataFrame, lookup: DataFrame, on: str | list[str],
+def narrow_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column,
                 how: str = "inner") -> DataFrame:
     """Join a saved table of a few numbers a row, sent to every task only if it is small.
 

@@ -92,6 +92,27 @@ def test_near_duplicates(spark):
         (0, 57, 0), (1, 58, 0), (2, 57, 2), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6), (7, 27, 7)]
 
 
+def test_exact_duplicates_without_ids(spark):
+    docs = spark.createDataFrame([(None, "a b  c"), (1, "abc"), (2, "a bc"), (None, "a  b c"), (3, "x")],
+                                 "doc_id long, text string")
+    found = exact_duplicates.keep_longest(docs)
+    assert found.filter("kept").count() == 2
+    assert rows(found, "doc_id", "keep_id", "group_size") == sorted(
+        [(None, None, 4), (None, None, 4), (1, None, 4), (2, None, 4), (3, 3, 1)], key=repr)
+
+
+def test_near_duplicates_without_or_with_repeated_ids(spark):
+    """The text without an id links its neighbours; two texts under one id are told apart."""
+    words = [f"w{k}" for k in range(70)]
+    middle, other = " ".join(words[4:64]), " ".join(f"v{k}" for k in range(60))
+    docs = spark.createDataFrame(
+        [(1, " ".join(words[:60])), (None, middle), (None, middle), (2, " ".join(words[8:68])),
+         (5, "a b c d e f"), (5, other), (6, other + " more")], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs, 4, 85, 100)
+    assert rows(found, "doc_id", "component_id") == sorted(
+        [(1, 1), (None, 1), (None, 1), (2, 1), (5, 5), (5, 5), (6, 5)], key=repr)
+
+
 def test_mix_meets_targets(spark):
     docs = spark.createDataFrame([(k, "w " * (1 + k % 7), "abc"[min(k % 10, 2)]) for k in range(600)],
                                  "doc_id long, text string, source string")
