@@ -55,3 +55,18 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = total * _BASE + words[k:k + n]
     return mix(total)
+
+
+def prefix_hashes(letters: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One hash per beginning of every word; the whole word's differs from that of a longer word's beginning.
+
+    letters holds the code points of all words, first the positions where words begin.
+    """
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    lengths = np.diff(first, append=len(letters))
+    place = np.arange(len(letters)) - np.repeat(first, lengths)
+    sums = np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * _powers_to(int(lengths.max()))[place])
+    sums -= np.repeat(np.append(np.uint64(0), sums)[first], lengths)
+    sums[first + lengths - 1] += np.uint64(0x5851F42D4C957F2D)
+    return mix(sums)
