@@ -70,15 +70,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      ["bucket", "clean", "toxic", "everywhere"])
 
 
-def word_scores(clean: np.ndarray, toxic: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
-    """Per bucket how far its log-odds surely lie above MARGIN; 0 if they don't."""
-    if not clean.sum() or not toxic.sum():
-        return np.zeros(len(clean), np.float32)
-    prior = PRIOR_WORDS * (everywhere + 1) / (everywhere + 1).sum()
-    odds = np.log((toxic + prior) / (toxic.sum() + PRIOR_WORDS)) - np.log(
-        (clean + prior) / (clean.sum() + PRIOR_WORDS))
-    error = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
-    return np.maximum(0, odds - ERRORS * error - MARGIN).astype(np.float32)
+def word_scores(counts: DataFrame) -> DataFrame:
+    """bucket and score: how far its log-odds surely lie above MARGIN, for those that do.
+
+    counts has bucket, clean, toxic and everywhere. Without counts of both kinds nothing scores.
+    """
+    n_clean, n_toxic, n = counts.agg(*(F.sum(x) for x in ("clean", "toxic", "everywhere"))).first()
+    if not n_clean or not n_toxic:
+        return counts.select("bucket", F.lit(0.0).alias("score")).limit(0)
+    prior = PRIOR_WORDS * (F.col("everywhere") + 1) / (n + (1 << BUCKET_BITS))
+    toxic, clean = F.col("toxic") + prior, F.col("clean") + prior
+    odds = F.log(toxic / (n_toxic + PRIOR_WORDS)) - F.log(clean / (n_clean + PRIOR_WORDS))
+    return counts.select("bucket", (odds - ERRORS * F.sqrt(1 / toxic + 1 / clean) - MARGIN).alias("score")).filter(
+        "score > 0")
 
 
 def segments(scores: np.ndarray, least: float) -> list[tuple[int, int, float]]:
@@ -176,13 +180,14 @@ def find_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataF
     rows = docs.select("doc_id", held_out.alias("held_out"), "text", F.xxhash64("text").alias("text_key"))
     rows = narrow_join(rows, roles, ["doc_id", "text_key"], "left").select(
         "doc_id", "held_out", "text", F.coalesce("role", F.lit(UNUSED)).alias("role"))
-    counts = rows.select("text", "role").mapInArrow(
+    counts = saved(rows.select("text", "role").mapInArrow(
         _count, "bucket long, clean long, toxic long, everywhere long").groupBy("bucket").agg(
-            *(F.sum(x).alias(x) for x in ("clean", "toxic", "everywhere"))).toPandas()  # 2 ** BUCKET_BITS rows at most
-    table = np.zeros((3, 1 << BUCKET_BITS))
-    table[:, counts["bucket"].to_numpy(np.int64)] = counts[["clean", "toxic", "everywhere"]].to_numpy().T
+            *(F.sum(x).alias(x) for x in ("clean", "toxic", "everywhere"))))
+    telling = word_scores(counts).toPandas()  # 2 ** BUCKET_BITS rows at most, and mostly few
+    scores = np.zeros(1 << BUCKET_BITS, np.float32)
+    scores[telling["bucket"].to_numpy(np.int64)] = telling["score"]
     found = saved(rows.select("doc_id", "held_out", "text", "role").mapInArrow(
-        _search(word_scores(*table)),
+        _search(scores),
         f"doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, n_words long, passages {PASSAGES}, role int"))
 
     known = found.filter(F.col("role") >= HELD)
