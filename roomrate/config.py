@@ -39,6 +39,10 @@ RAW_TYPES = {
 RAW_COLUMNS = list(RAW_TYPES)
 
 CITIES = ["nyc", "la", "chi"]
+# Latitude and longitude of the city centres.
+CITY_CENTRES = {"nyc": (40.7128, -74.0060), "la": (34.0522, -118.2437), "chi": (41.8781, -87.6298)}
+# Nearest training listings whose prices describe a location.
+PRICE_NEIGHBOURS = 10
 
 # The four room types a listing may keep; anything else becomes OTHER.
 ROOM_TYPES = ["Entire home/apt", "Private room", "Shared room", "Hotel room"]
@@ -79,6 +83,7 @@ RAW_TEXT_COLUMNS = ["price", "host_since", "name", "description", "bathrooms_tex
 GRID_DEG = 0.001
 DAILY_FETCH_LIMIT = 4900
 SCORE_OK = 1
+SCORE_STATUS = {1: "ok", 2: "not yet calculated", 41: "quota exceeded"}
 
 SPLIT_SEED = 42
 TEST_SHARE_PER_MILLE = 200

@@ -67,6 +67,36 @@ def grid_enrich(df: DataFrame, cache: DataFrame, keep_cells: bool = False) -> Da
     return out if keep_cells else out.drop(*CELL)
 
 
+def cell_status(cache: DataFrame) -> DataFrame:
+    """Per cached cell its status and the latest fetch with it.
+
+    One success settles a cell; otherwise its latest row counts, of equally late ones the smallest status.
+    """
+    best = cache.groupBy(*CELL).agg(F.max(F.struct(
+        (F.col("status") == config.SCORE_OK).alias("ok"), "fetched_at", (-F.col("status")).alias("s"))).alias("b"))
+    return best.select(*CELL, (-F.col("b.s")).alias("status"), F.col("b.fetched_at").alias("fetched_at"))
+
+
+def status_summary(cache: DataFrame, listings: DataFrame) -> DataFrame:
+    """Cells, listings and ages per city and status; cells without listings belong to city NONE.
+
+    listings has city and its cell. Ages count from the latest fetch of the whole cache.
+    """
+    held = listings.filter(F.col("lat_cell").isNotNull()).groupBy("city", *CELL).agg(
+        F.count(F.lit(1)).alias("listings"))
+    newest = cache.agg(F.max("fetched_at").alias("now"))  # one row
+    cells = cell_status(cache).join(held, CELL, "left").crossJoin(F.broadcast(newest))
+    micros = F.expr("timestampdiff(MICROSECOND, fetched_at, now)")
+    label = F.lit("other")
+    for status, name in config.SCORE_STATUS.items():
+        label = F.when(F.col("status") == status, name).otherwise(label)
+    return cells.groupBy(F.coalesce("city", F.lit("NONE")).alias("city"), "status").agg(
+        F.count(F.lit(1)).alias("cells"), F.coalesce(F.sum("listings"), F.lit(0)).alias("listings"),
+        F.min("fetched_at").alias("oldest"), F.max("fetched_at").alias("newest"),
+        F.median(micros / 86_400_000_000).alias("median_age_days")).select(
+            "city", "status", label.alias("label"), "cells", "listings", "oldest", "newest", "median_age_days")
+
+
 def cached_cells(cache: DataFrame) -> DataFrame:
     return cache.select(*CELL).distinct()
 

@@ -196,3 +196,20 @@ def upsert_listing_versions(spark: SparkSession, root: str) -> DataFrame:
     for sid in order:
         store.merge(sid, raw.filter(F.col("snapshot_id") == sid))
     return store.table()
+
+
+def track_listing_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The log of listings that appeared, vanished or changed their price between snapshots of a city."""
+    from roomrate import session as S
+    from roomrate.operators.changes import ChangeLog
+    from roomrate.sources.tables import table_path
+
+    raw = C.with_price(read_table(spark, root, "listings_raw", ["snapshot_id", "id", "src_order", "price"]))
+    rows = raw.select("snapshot_id", "id", "src_order",
+                      F.when(P.usable_price("price_usd"), F.col("price_usd")).alias("price"))
+    landed = lookup_join(read_table(spark, root, "snapshots"), raw.select("snapshot_id").distinct(),
+                         "snapshot_id", "left_semi")
+    fp = S.fingerprint(spark, [table_path(root, "listings_raw"), table_path(root, "snapshots")], stage="changes")
+    log = ChangeLog(spark, S.work_path(spark, "changes", fp))
+    log.update(rows, landed)
+    return log.table()

@@ -132,3 +132,9 @@ def rejected_score_responses(spark: SparkSession, root: str) -> DataFrame:
     """Responses that cannot update the cache, with the reason."""
     parsed = G.parse_responses(read_table(spark, root, "score_responses"))
     return G.response_reason(parsed).filter(F.col("reason").isNotNull())
+
+
+def cache_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and fetch status: cached cells, the clean listings in them, and how old they are."""
+    clean = clean_stage(spark, root).table.select("city", "latitude", "longitude")
+    return G.status_summary(read_table(spark, root, "score_cache"), G.with_cells(clean))

@@ -121,6 +121,22 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark), APP_NAME, *parts])
 
 
+#: Tables that `saved` wrote in this process and nothing removed yet.
+_SAVED: list[str] = []
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Write df as Parquet in the shared work folder and return a scan of it.
+
+    Later steps start from these files, so a lost executor costs them nothing,
+    and values that a recomputation could change (row numbers) stay fixed.
+    """
+    path = work_path(df.sparkSession, "steps", uuid.uuid4().hex)
+    _SAVED.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write df once under path (Parquet) and return a scan of it.
 

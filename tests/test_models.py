@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from roomrate.ml import explain as X
@@ -75,16 +75,17 @@ def test_pca_matches_eigh_up_to_sign(spark):
     assert FE.cumulative_k([0.5, 0.25, 0.125, 0.125], 0.9) == 4
 
 
-def test_permutation_unused_feature_is_zero(spark):
-    df = _data(spark)
-    gbt = GBTRegressor(featuresCol="features", labelCol="log_price", maxIter=4, maxDepth=2,
-                       seed=1).fit(df.drop("c"))
-    used = set(int(i) for i in np.flatnonzero(gbt.featureImportances.toArray()))
-    rises = X.permutation_rises(gbt, df.select("id", "city", "features", "log_price"),
-                                ["a", "b", "c", "d"], repeats=3)
-    got = {r["feature"]: r for r in rises.groupBy("feature").agg(
-        F.avg("rise").alias("m"), F.stddev_pop("rise").alias("s")).collect()}
-    for i, nm in enumerate(["a", "b", "c", "d"]):
-        if i not in used:
-            assert got[nm]["m"] == 0.0 and got[nm]["s"] == 0.0
-    assert got["a"]["m"] > 0
+def test_permutation_importance(spark):
+    """A linear effect w of a feature costs about 2 w^2 var(x) in squared error when rows swap its values."""
+    df = _data(spark, 2000)
+    model = LinearRegression(labelCol="log_price").fit(df)
+    names, used = ["a", "b", "c", "d"], [0, 1]
+    rises = X.permutation_rises(model, df, names, used, repeats=4).collect()
+    assert len(rises) == 16 and {r["r"] for r in rises} == {1, 2, 3, 4}
+    x = df.select("a", "b", "log_price", F.lit(0)).toPandas()
+    before = model.transform(df).agg(F.sqrt(F.avg((F.col("log_price") - F.col("prediction")) ** 2))).first()[0]
+    for name, weight in zip("ab", model.coefficients):
+        expected = np.sqrt(before ** 2 + 2 * weight ** 2 * x[name].var()) - before
+        got = [r["rise"] for r in rises if r["feature"] == name]
+        assert len(set(got)) == 4 and abs(np.mean(got) - expected) < 0.1 * expected
+    assert {r["rise"] for r in rises if r["feature"] in "cd"} == {0.0}
