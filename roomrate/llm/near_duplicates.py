@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomrate.llm.components import connected_components
@@ -28,6 +28,8 @@ from roomrate.llm.words import mix, window_hashes, word_hashes
 
 #: Cells in which signatures are counted to tell rare from common ones.
 CELL_BITS = 18
+#: Postings of one signature that one task takes.
+CROWD = 1 << 20
 #: Most sets, and most shingles, in one block of a comparison.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
 #: Shingles compared at once within two blocks.
@@ -46,46 +48,62 @@ def _set_id(tokens: np.ndarray) -> int:
     return int(mix(np.array([mix(~tokens).sum() + np.uint64(len(tokens))], np.uint64)).view(np.int64)[0])
 
 
-def _signed(values: list[np.ndarray]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, values)]).astype(np.int32)
-    flat = np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
-
-
-def _describe(width: int, bands: list[Band]) -> Callable:
+def _describe(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = [shingles(x, width) for x in batch.column(1).to_pylist()]
-            own = [[signatures(s, b) for b in bands_of(len(s), bands)] for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                 _signed([np.concatenate([np.zeros(0, np.uint64), *x]) for x in own]), batch.column(2)],
-                ["doc_id", "n_shingles", "set_id", "signatures", "text_key"])
+                 pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()), batch.column(2)],
+                ["doc_id", "n_shingles", "set_id", "text_key"])
+    return run
+
+
+def _cell_counts(width: int, bands: list[Band]) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << CELL_BITS, np.int64)
+        for batch in slices(batches):
+            for x in batch.column(0):
+                tokens = shingles(x.as_py(), width)
+                for band in bands_of(len(tokens), bands):
+                    total += np.bincount(_cells(signatures(tokens, band)), minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["cell", "n"])
     return run
 
 
-def _post(bands: list[Band], common: np.ndarray) -> Callable:
-    """Of each band's signatures, those that the set posts: the rarest, or all with deletions."""
+def _cells(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def _post(width: int, bands: list[Band], common: np.ndarray) -> Callable:
+    """Of each band's signatures, those that the set posts: the rarest, or all with deletions.
+
+    crowd is 0, or the number of postings in the signature's cell if that is far above the usual;
+    such signatures are dealt over several tasks by `deal`.
+    """
+    usual = np.median(common) if len(common) else 0
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids, posted, need = [], [], []
-            for set_id, size, values in zip(*(batch.column(k) for k in range(3)), strict=True):
-                values = values.values.to_numpy().view(np.uint64)
-                for band in bands_of(size.as_py(), bands):
-                    n = band.segments if band.post else band.segments + size.as_py()
-                    part, values = values[:n], values[n:]
+            ids, posted, need = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+            for data in batch.column(0):
+                tokens = shingles(data.as_py(), width)
+                set_id = _set_id(tokens)
+                for band in bands_of(len(tokens), bands):
+                    part = signatures(tokens, band)
                     if band.post:
-                        order = np.lexsort((part, common[part >> np.uint64(64 - CELL_BITS)]))
-                        part = part[order[:band.post]]
+                        part = part[np.lexsort((part, common[_cells(part)]))[:band.post]]
                     posted.append(part)
-                    ids.append(np.full(len(part), set_id.as_py()))
+                    ids.append(np.full(len(part), set_id))
                     need.append(np.full(len(part), band.need, np.int32))
+            ids, posted = np.concatenate(ids), np.concatenate(posted)
+            crowd = common[_cells(posted)]
+            crowd = np.where(crowd > usual + CROWD, crowd, 0)
+            deal = np.where(crowd > 0, 1 + ids % np.maximum(crowd // CROWD, 1), 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.zeros(0, np.int64), *ids])),
-                 pa.array(np.concatenate([np.zeros(0, np.uint64), *posted]).view(np.int64)),
-                 pa.array(np.concatenate([np.zeros(0, np.int32), *need]))],
-                ["set_id", "signature", "need"])
+                [pa.array(ids), pa.array(posted.view(np.int64)), pa.array(np.concatenate(need)), pa.array(crowd),
+                 pa.array(deal)], ["set_id", "signature", "need", "crowd", "deal"])
     return run
 
 
@@ -174,20 +192,22 @@ def _members(placed: DataFrame, home: DataFrame) -> DataFrame:
 def _links(docs: DataFrame, sets: DataFrame, classes: DataFrame, bands: list[Band],
            width: int, numerator: int, denominator: int) -> DataFrame:
     repeated = saved(classes.filter("documents > 1").select("set_id", "from_doc", "from_key"))
-    single = narrow_join(sets.filter("set_id is not null"), repeated, "set_id", "left").filter(
-        "from_key is null or (from_doc <=> doc_id and from_key = text_key)")
-    cells = (single.select(F.explode("signatures").alias("s"))
-             .groupBy(F.shiftrightunsigned("s", 64 - CELL_BITS).alias("cell")).count().toPandas())
+    copies = narrow_join(sets, repeated, "set_id").filter("not (from_doc <=> doc_id and from_key = text_key)")
+    copies = saved(copies.select(F.col("doc_id").alias("copy_doc"), F.col("text_key").alias("copy_key")).distinct())
+    texts = narrow_join(docs, copies, F.expr("copy_doc <=> doc_id and copy_key = text_key"), "left_anti").select("data")
+    cells = texts.mapInArrow(_cell_counts(width, bands), "cell long, n long").groupBy("cell").agg(
+        F.sum("n").alias("n")).toPandas()  # 2 ** CELL_BITS rows at most
     common = np.zeros(1 << CELL_BITS, np.int64)
-    common[cells["cell"].to_numpy(np.int64)] = cells["count"]
+    common[cells["cell"].to_numpy(np.int64)] = cells["n"]
 
-    posted = single.select("set_id", "n_shingles", "signatures").mapInArrow(
-        _post(bands, common), "set_id long, signature long, need int")
-    shared = saved(posted.groupBy("signature").agg(F.count("*").alias("members"))
-                   .filter("members > 1"))
-    posted = saved(narrow_join(posted, shared, "signature"))
-    enough = posted.groupBy("set_id", "need").count().filter("count >= need").drop("count")
-    posted = saved(posted.join(enough, ["set_id", "need"]))
+    # The only shuffle of all postings. What no other set posts ends here.
+    posted = texts.mapInArrow(_post(width, bands, common),
+                              "set_id long, signature long, need int, crowd long, deal long")
+    members = F.count("*").over(Window.partitionBy("signature", "deal"))
+    posted = posted.withColumn("members", members).filter("members > 1 or deal > 0")
+    posted = saved(posted.select("set_id", "signature", "need", F.greatest("members", "crowd").alias("members")))
+    own = Window.partitionBy("set_id", "need")
+    posted = saved(posted.withColumn("shared", F.count("*").over(own)).filter("shared >= need").drop("shared"))
 
     home = saved(posted.groupBy("set_id").agg(F.max(F.struct("members", "signature")).alias("home"))
                  .select("set_id", F.col("home.signature").alias("signature")))
@@ -223,9 +243,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, numerator: int = 80,
     """
     docs = docs.select("doc_id", F.col("text").cast("binary").alias("data"), F.xxhash64("text").alias("text_key"))
     bands = plan_bands(max(docs.count(), 1), numerator, denominator)
-    sets = saved(docs.mapInArrow(_describe(width, bands),
-                                 "doc_id long, n_shingles long, set_id long, signatures array<long>, "
-                                 "text_key long"))
+    sets = saved(docs.mapInArrow(_describe(width),
+                                 "doc_id long, n_shingles long, set_id long, text_key long"))
     classes = saved(sets.filter("set_id is not null").groupBy("set_id", "n_shingles").agg(
         F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "text_key")).alias("from"),
         F.count("*").alias("documents")).select("*", F.col("from.doc_id").alias("from_doc"),
@@ -236,7 +255,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, numerator: int = 80,
     first = groups.groupBy("root").agg(F.min("first_doc").alias("component_id"),
                                        F.sum("documents").alias("documents")).filter("documents > 1")
     named = saved(groups.select("set_id", "root").join(first, "root").select("set_id", "component_id"))
-    return narrow_join(sets.drop("signatures"), named, "set_id", "left").select(
+    return narrow_join(sets, named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key")
 
 
