@@ -12,6 +12,8 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -125,18 +127,37 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 _SAVED: list[str] = []
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, keep: bool = False) -> DataFrame:
     """Write df as Parquet in the shared work folder and return a scan of it.
 
     Later steps start from these files, so a lost executor costs them nothing,
     and values that a recomputation could change (row numbers) stay fixed.
+    keep: the table outlives a surrounding `temporary_tables`.
     """
     path = work_path(df.sparkSession, "steps", uuid.uuid4().hex)
-    _SAVED.append(path)
+    if not keep:
+        _SAVED.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `saved` writes inside the block when it ends, and the shuffles that made them.
+
+    Nothing that is used after the block may still read them.
+    """
+    start = len(_SAVED)
+    try:
+        yield
+    finally:
+        for path in _SAVED[start:]:
+            fs, p = _fs(spark, path)
+            fs.delete(p, True)
+        del _SAVED[start:]
+        spark.sparkContext._jvm.System.gc()  # Spark drops the shuffle files of collected frames
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write df once under path (Parquet) and return a scan of it.
 
