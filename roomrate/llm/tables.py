@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrate.session import work_path
+from roomrate.session import saved
 
 #: Largest table, in rows of a few numbers each, that a join may send whole to every task.
 BROADCAST_ROWS = 1_000_000
@@ -21,17 +20,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Write df as Parquet in the shared work folder and return a scan of it.
-
-    Later steps start from these files, so a lost executor costs them nothing,
-    and values that a recomputation could change (row numbers) stay fixed.
-    """
-    path = work_path(df.sparkSession, "llm", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def narrow_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column,
                 how: str = "inner") -> DataFrame:
     """Join a saved table of a few numbers a row, sent to every task only if it is small.
@@ -48,17 +36,22 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
             yield batch.slice(start, rows)
 
 
-def pick_rows(docs: DataFrame, chosen: DataFrame, *extra: str, once: bool = False) -> DataFrame:
-    """Rows of docs whose doc_id and text_key (the text's hash) are in chosen, with its extra columns.
+def pick_rows(docs: DataFrame, chosen: DataFrame, times: str | None = None, once: bool = False) -> DataFrame:
+    """Rows of docs whose doc_id and text_key (the text's hash) are in chosen, with all their columns.
 
-    once: of rows that repeat both id and text, one stays.
+    times names a column of chosen that says how often a row is repeated. once: of rows that
+    repeat both id and text, one stays. Columns of docs may have any names.
     """
-    keys = chosen.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.count("*").alias("_rows"), *(F.first(c).alias(c) for c in extra))
-    on = F.col("_id").eqNullSafe(docs["doc_id"]) & F.col("_key").eqNullSafe(F.xxhash64(docs["text"]))
-    keys = saved(keys)
-    if not once or keys.filter("_rows > 1").isEmpty():
-        return docs.join(keys, on).select(*docs.columns, *extra)
-    single, repeated = keys.filter("_rows = 1"), keys.filter("_rows > 1")
-    return docs.join(single, on, "left_semi").union(
-        docs.join(repeated, on, "left_semi").dropDuplicates(["doc_id", "text"]))
+    keys = saved(chosen.groupBy("doc_id", "text_key").agg(
+        F.count("*").alias("rows"), F.first(times or F.lit(1)).alias("times")), keep=True)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    on = F.col("doc.doc_id").eqNullSafe(keys["doc_id"]) & (F.xxhash64("doc.text") == keys["text_key"])
+    if once and not keys.filter("rows > 1").isEmpty():
+        single, repeated = keys.filter("rows = 1"), keys.filter("rows > 1")
+        rows = rows.join(single, on, "left_semi").union(rows.join(repeated, on, "left_semi").groupBy(
+            "doc.doc_id", "doc.text").agg(F.first("doc").alias("doc")).select("doc"))
+    else:
+        rows = rows.join(keys, on)
+        if times:
+            rows = rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+    return rows.select("doc.*")
