@@ -22,7 +22,7 @@ from roomrate.llm.tables import narrow_join, read_table, saved, slices
 
 BUCKET_BITS = 13
 DIMENSIONS = 16
-#: Labelled documents that a fit uses at most on average, in equal parts per language.
+#: Labelled texts that a fit uses at most on average, in equal parts per language.
 SAMPLE_DOCS = 2000
 EPOCHS, BATCH, RATE = 30, 16, 20.0
 #: Share of right answers that accepted predictions should have.
@@ -114,12 +114,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
     """A model from the columns text and lang; None if no row has both.
 
-    It uses about sample_docs documents, chosen by a hash of their text, whole.
+    It uses about sample_docs different texts, chosen by their hash, whole: in equal parts per
+    language, or all that a language has. However often a text is repeated, it counts once.
     """
-    docs = docs.filter("lang is not null and text is not null").select("lang", "text")
-    totals = saved(docs.groupBy("lang").count())
+    docs = docs.filter("lang is not null and text is not null").select(
+        "lang", "text", F.xxhash64("text").alias("text_key"))
+    totals = saved(docs.select("lang", "text_key").distinct().groupBy("lang").count())
     share = sample_docs / max(totals.count(), 1) / F.col("count")
-    chosen = narrow_join(docs, totals, "lang").filter(F.pmod(F.xxhash64("text"), F.lit(2 ** 30)) / 2 ** 30 < share)
+    chosen = narrow_join(docs, totals, "lang").filter(F.pmod("text_key", F.lit(2 ** 30)) / 2 ** 30 < share)
+    chosen = chosen.groupBy("lang", "text_key").agg(F.first("text").alias("text"))
     rows = chosen.select("lang", "text").mapInArrow(_count, "lang string, counts binary").toPandas()
     if rows.empty:
         return None
@@ -149,7 +152,8 @@ def identify(docs: DataFrame, held_out: Column, sample_docs: int = SAMPLE_DOCS)
     """Per row of docs: doc_id, held_out, lang_pred, score and accepted.
 
     The model learns from the rows that are not held out. lang_pred is und, with score 0,
-    for a text that is null or has no letter; accepted tells predictions to rely on.
+    for a text that is null or has no letter, and for all if no row has a language; accepted
+    tells predictions to rely on. Rows that repeat are predicted one by one.
     """
     model = fit(docs.filter(~held_out), sample_docs)
     return docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomrate.llm.tables import narrow_join, saved
+from roomrate.operators.positions import with_positions
+from roomrate.session import saved
 
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 #: Rows that a pass looks at together, as a power of two.
@@ -36,19 +37,9 @@ def fold(leaf: Column, siblings: Column) -> Column:
 
 def _placed(rows: DataFrame, order: list[str], fanout: int) -> DataFrame:
     """rows with place (from 0, in their tree) and levels (of the tree above the row)."""
-    keys = ["tree", *order]
-    rows = saved(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select(
-        "*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")))
-    parts = rows.groupBy("tree", "part").agg(F.min("row").alias("first"), F.count("*").alias("rows"))
-    tree = Window.partitionBy("tree")
-    before = F.sum("rows").over(tree.orderBy("part")) - F.col("rows")
-    powers = [fanout ** k for k in range(63) if fanout ** k < 1 << 62]
-    levels = F.aggregate(F.array(*(F.lit(p).cast("bigint") for p in powers)), F.lit(0),
-                         lambda n, p: n + (F.col("leaves") > p).cast("int"))
-    parts = saved(parts.withColumns({"before": before, "leaves": F.sum("rows").over(tree)}).select(
-        "tree", "part", (F.col("before") - F.col("first")).alias("shift"), levels.alias("levels")))
-    return narrow_join(rows, parts, ["tree", "part"]).withColumn(
-        "place", F.col("row") + F.col("shift")).drop("part", "row", "shift")
+    powers = F.array(*(F.lit(fanout ** k).cast("bigint") for k in range(62) if fanout ** k < 1 << 62))
+    levels = F.aggregate(powers, F.lit(0), lambda n, p: n + (F.col("total") > p).cast("int"))
+    return with_positions(rows, "tree", order).withColumn("levels", levels).drop("total")
 
 
 def _climb(nodes: DataFrame, fanout: int, depth: int) -> DataFrame:

@@ -210,3 +210,17 @@ def test_empty_tables(spark, docs):
                   near_duplicates.near_duplicate_groups(none), language.identify(none, F.lit(False)),
                   word_pieces.encoding_digests(none, word_pieces.definition_of())):
         assert found.isEmpty()
+
+
+def test_repeated_texts_teach_a_language_once(spark, monkeypatch):
+    """One text 60,000 times and a language that has only copies; the texts are made up."""
+    rows = spark.range(60_000).select(F.lit("en").alias("lang"), F.lit("the same words again " * 50).alias("text"))
+    rows = rows.union(spark.range(3000).select(F.lit("xx"), F.concat(F.lit("zzyx qqo wwu kkj "), (F.col("id") % 3).cast("string"))))
+    rows = rows.union(spark.range(500).select(F.lit("en"), F.concat(F.lit("here is what they said of "), F.col("id").cast("string"))))
+    seen, train = [], language.train
+    monkeypatch.setattr(language, "train", lambda counts, labels: seen.extend(labels) or train(counts, labels))
+    docs = rows.withColumn("doc_id", F.monotonically_increasing_id())
+    found = language.identify(docs, F.lit(False), 200)
+    assert seen.count("xx") == 3 and 50 < seen.count("en") < 160
+    last = found.join(docs.filter("lang = 'xx'").select("doc_id"), "doc_id").select("lang_pred").distinct().collect()
+    assert [r[0] for r in last] == ["xx"]
