@@ -63,10 +63,11 @@ def _cell_counts(width: int, bands: list[Band]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << CELL_BITS, np.int64)
         for batch in slices(batches):
+            found = [np.zeros(0, np.int64)]
             for x in batch.column(0):
                 tokens = shingles(x.as_py(), width)
-                for band in bands_of(len(tokens), bands):
-                    total += np.bincount(_cells(signatures(tokens, band)), minlength=len(total))
+                found += [_cells(signatures(tokens, band)) for band in bands_of(len(tokens), bands)]
+            total += np.bincount(np.concatenate(found), minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["cell", "n"])
     return run
