@@ -77,7 +77,6 @@ AMENITY_PREFIX = "amenity_"
 AMENITY_NAME_LEN = 40
 
 # Raw text columns dropped once parsed.
-RAW_TEXT_COLUMNS = ["price", "host_since", "name", "description", "bathrooms_text", "amenities"]
 
 # Walkability grid: cell = rint(degrees / GRID_DEG).
 GRID_DEG = 0.001

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roomrate import config
 from roomrate.functions.hashing import split_label
+from roomrate.sources.tables import with_absent
 
 
 def interactions(df: DataFrame, pairs=config.INTERACTIONS) -> DataFrame:
@@ -79,8 +80,7 @@ class LinearScaler:
 
 def fit_linear_scaler(train: DataFrame, cols: list[str],
                       logged: list[str] = config.LOG_COLUMNS) -> LinearScaler:
-    cols = [c for c in cols if c in train.columns]
-    transformed = train.select(*[
+    transformed = with_absent(train, cols).select(*[
         (F.log1p(F.col(f"`{c}`").cast("double")) if c in logged
          else F.col(f"`{c}`").cast("double")).alias(c) for c in cols])
     med_row = transformed.agg(*[F.median(F.col(f"`{c}`")).alias(c) for c in cols]).first()

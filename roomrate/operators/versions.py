@@ -58,11 +58,6 @@ def merge_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
                       F.col("snapshots_seen").cast("bigint"))
 
 
-def current_versions(raw: DataFrame) -> DataFrame:
-    """The merged result in one pass (what the incremental merges converge to)."""
-    return batch_versions(raw)
-
-
 class VersionStore:
     """The current-listings table under `path`, advanced one snapshot at a time."""
 

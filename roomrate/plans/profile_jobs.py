@@ -15,7 +15,7 @@ from roomrate.operators import profile as A
 from roomrate.operators.joins import lookup_join
 from roomrate.plans.stages import clean_listings as clean_stage
 from roomrate.plans.stages import enriched_listings
-from roomrate.sources.tables import nan_as_null, read_table
+from roomrate.sources.tables import nan_as_null, read_table, with_absent
 
 DESCRIBE_COLUMNS = [
     "price_usd", "log_price", "accommodates", "bedrooms", "beds", "bathrooms", "minimum_nights",
@@ -110,8 +110,7 @@ def city_score_densities(spark: SparkSession, root: str) -> DataFrame:
 def feature_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot figures of each numeric feature over the listings that have them all."""
     full = enriched_listings(spark, root)
-    absent = {c: F.lit(None).cast("double") for c in SCALE_COLUMNS if c not in full.columns}
-    full = nan_as_null(full.withColumns(absent).select(*SCALE_COLUMNS)).dropna()
+    full = nan_as_null(with_absent(full, SCALE_COLUMNS).select(*SCALE_COLUMNS)).dropna()
     long = full.select(*[F.col(c).cast("double") for c in SCALE_COLUMNS]).unpivot(
         [], SCALE_COLUMNS, "column_name", "value")
     ends = long.groupBy("column_name").agg(F.min("value").alias("min"), F.max("value").alias("max"))
@@ -224,7 +223,8 @@ def amenity_frequency_top(spark: SparkSession, root: str, top: int = 20) -> Data
 
 
 def scale_report(spark: SparkSession, root: str) -> DataFrame:
-    df = enriched_listings(spark, root).dropna(subset=SCALE_COLUMNS).select(*SCALE_COLUMNS)
+    """Per numeric feature its spread before and after standardization, over the listings that have them all."""
+    df = with_absent(enriched_listings(spark, root), SCALE_COLUMNS).select(*SCALE_COLUMNS).dropna()
     stats = df.agg(F.count(F.lit(1)).alias("_n"),
                    *[F.avg(c).alias(f"{c}__m") for c in SCALE_COLUMNS],
                    *[F.stddev_pop(c).alias(f"{c}__sp") for c in SCALE_COLUMNS],

@@ -14,6 +14,7 @@ from roomrate import config
 from roomrate.functions import distributions as D
 from roomrate.plans.stages import clean_listings as clean_stage
 from roomrate.plans.stages import enriched_listings
+from roomrate.sources.tables import with_absent
 
 CORR_MATRIX_COLUMNS = ["accommodates", "bedrooms", "bathrooms", "amenity_count",
                        "review_scores_rating", "walkscore", "transit_score", "bike_score",
@@ -53,7 +54,7 @@ def pearson_correlation_test(spark: SparkSession, root: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     cols = CORR_MATRIX_COLUMNS
-    df = enriched_listings(spark, root).dropna(subset=cols).select(*cols)
+    df = with_absent(enriched_listings(spark, root), cols).select(*cols).dropna()
     exprs = [F.count(F.lit(1)).alias("_n")]
     for i, a in enumerate(cols):
         for b in cols[i:]:

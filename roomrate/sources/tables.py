@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -18,31 +17,9 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def read_any(spark: SparkSession, path: str, columns: list[str] | None = None,
-             schema: StructType | str | None = None) -> DataFrame:
-    """Parquet by suffix, otherwise CSV with a header; optional column list."""
-    if path.rstrip("/").endswith(".parquet"):
-        df = spark.read.parquet(path)
-    else:
-        reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
-    return df.select(*columns) if columns else df
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The table at path, or an empty table with the given schema when there is none."""
-    from roomrate.session import path_exists
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def with_absent(df: DataFrame, columns: list[str]) -> DataFrame:
+    """df with a null column for each of these that it lacks; cleaning drops columns without any value."""
+    return df.withColumns({c: F.lit(None).cast("double") for c in columns if c not in df.columns})
 
 
 def nan_as_null(df: DataFrame) -> DataFrame:

@@ -38,10 +38,22 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(f"{self.path}/{m['table']}")
 
-    def replace(self, df: DataFrame, epoch: int) -> None:
-        name = "v-" + uuid.uuid4().hex[:12]
+    def replace(self, df: DataFrame, epoch: int, rejected: DataFrame) -> None:
+        """Make df the table and add the batch's rejected rows.
+
+        Both count from the moment the manifest names them, so a batch that was stopped halfway and runs again
+        repeats nothing.
+        """
+        name, aside = ("v-" + uuid.uuid4().hex[:12] for _ in range(2))
         df.write.mode("errorifexists").parquet(f"{self.path}/{name}")
-        S.write_text(self.spark, self.manifest_path, json.dumps({"table": name, "epoch": epoch}))
+        rejected.withColumn("epoch", F.lit(epoch)).write.parquet(f"{self.path}/rejected/{aside}")
+        S.write_text(self.spark, self.manifest_path, json.dumps(
+            {"table": name, "epoch": epoch, "rejected": [*self.manifest().get("rejected", []), aside]}))
+
+    def rejected(self) -> DataFrame | None:
+        """Rows set aside so far, with their reason and batch; None before the first batch."""
+        paths = [f"{self.path}/rejected/{x}" for x in self.manifest().get("rejected", [])]
+        return self.spark.read.parquet(*paths) if paths else None
 
 
 def table_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -99,7 +111,7 @@ def stream_score_responses(spark: SparkSession, responses_path: str, cache: Data
     usable response with the latest requested_at (ties: larger response_id)
     wins; each micro-batch's winners are merged with the winners so far by the
     same rule, so late and redelivered responses end in the same state as a
-    single batch merge. Unusable responses are appended with their reason.
+    single batch merge. Unusable responses are set aside with their reason.
     """
     stream = table_stream(spark, responses_path)
     cached = G.cached_cells(cache)
@@ -107,21 +119,18 @@ def stream_score_responses(spark: SparkSession, responses_path: str, cache: Data
                     "response_id bigint, status bigint, walkscore bigint, "
                     "transit_score double, bike_score double")
     added = VersionedTable(spark, out + "/added", state_schema)
-    rejected = out + "/rejected"
 
     def apply(batch: DataFrame, epoch: int) -> None:
         if epoch <= added.manifest()["epoch"]:
             return
         parsed = G.response_reason(G.parse_responses(batch))
-        parsed.filter(F.col("reason").isNotNull()).withColumn("epoch", F.lit(epoch)) \
-            .write.mode("append").parquet(rejected)
         winners = G.winning_responses(parsed.drop("reason")).join(cached, G.CELL, "left_anti")
         merged = G.winning_responses(
             added.table().withColumn("parse_ok", F.lit(True)).withColumn(
                 "http_status", F.lit(200).cast("bigint")).unionByName(
                 winners.withColumn("parse_ok", F.lit(True)).withColumn(
                     "http_status", F.lit(200).cast("bigint"))))
-        added.replace(merged, epoch)
+        added.replace(merged, epoch, parsed.filter(F.col("reason").isNotNull()))
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -149,13 +158,11 @@ def stream_quote_requests(spark: SparkSession, requests_path: str, price, out: s
     def apply(batch: DataFrame, epoch: int) -> None:
         if epoch <= quotes.manifest()["epoch"]:
             return
-        Q.rejected_requests(batch).withColumn("epoch", F.lit(epoch)) \
-            .write.mode("append").parquet(out + "/rejected")
         current = quotes.table()
         fresh = Q.normalize_requests(batch).join(current.select("request_id"), "request_id",
                                                  "left_anti")
         priced = price(fresh)
-        quotes.replace(current.unionByName(priced.select(*current.columns)), epoch)
+        quotes.replace(current.unionByName(priced.select(*current.columns)), epoch, Q.rejected_requests(batch))
 
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
