@@ -8,7 +8,9 @@ filters on doc_id let a reader skip what it doesn't look for.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -28,19 +30,57 @@ ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.
                "orc.row.index.stride": "1000", "orc.stripe.size": str(64 << 20), "compression": "zstd"}
 
 
+#: Characters of text whose ids a process remembers before it starts anew.
+REMEMBERED_CHARACTERS = 20_000_000
+
+
+class RememberingEncoder:
+    """Encodes texts as the tokenizer file does, but each repeated piece of text only once.
+
+    Byte-level tokenizers never join a blank before a visible character to what stands before it, so
+    texts are cut there, and the pieces' ids put together are those of the whole text. Special tokens
+    are cut out first, because blanks before them do belong together.
+    """
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        rules, special = spec["pre_tokenizer"], spec["added_tokens"]
+        if spec["normalizer"] or rules["type"] != "ByteLevel" or not rules["use_regex"] or rules["add_prefix_space"]:
+            raise ValueError("not a plain byte-level tokenizer")
+        if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in special):
+            raise ValueError("special tokens that depend on the text around them are not supported")
+        names = sorted((re.escape(t["content"]) for t in special), key=len, reverse=True)
+        self.cut_special = re.compile(f"({'|'.join(names)})").split if names else lambda text: [text]
+        self.cut_blanks = re.compile(r"(?= \S)").split
+        self.encode_batch = Tokenizer.from_str(definition).encode_batch_fast
+        self.known: dict[str, bytes] = {}
+        self.characters = 0
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
+        if self.characters > REMEMBERED_CHARACTERS:
+            self.known, self.characters = {}, 0
+        pieces = [[p for part in self.cut_special(text) for p in self.cut_blanks(part)] for text in texts]
+        new = [p for p in set().union(*pieces) if p not in self.known]
+        self.characters += sum(map(len, new))
+        for piece, found in zip(new, self.encode_batch(new, add_special_tokens=False), strict=True):
+            self.known[piece] = np.array(found.ids, "<i4").tobytes()
+        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+
+
 @functools.cache
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
+def _encoder(definition: str) -> RememberingEncoder:
+    return RememberingEncoder(definition)
 
 
 def _encode(definition: str, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, place = _tokenizer(definition).encode_batch_fast, TaskContext.get().partitionId(), 0
+        encode, part, place = _encoder(definition).encode, TaskContext.get().partitionId(), 0
+        end = np.array([end_id], "<i4").tobytes()
         for batch in slices(batches, 100):
-            texts = [x or "" for x in batch.column(1).to_pylist()]
-            ids = [np.array([*e.ids, end_id], np.int32) for e in encode(texts, add_special_tokens=False)]
-            offsets = np.cumsum([0, *map(len, ids)])
-            flat = np.concatenate([np.zeros(0, np.int32), *ids])
+            ids = [x + end for x in encode([x or "" for x in batch.column(1).to_pylist()])]
+            offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
+            flat = np.frombuffer(b"".join(ids), "<i4")
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.full(len(ids), part, np.int32)), pa.array(place + offsets[:-1]),
                  pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(flat))],

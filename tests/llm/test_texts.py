@@ -1,6 +1,7 @@
 """Each text job against a plain computation, on small rows made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import re
 import zlib
@@ -52,6 +53,17 @@ def test_word_pieces_equal_the_tokenizer(docs):
     assert rows(found, *found.columns) == expected(docs, make)
 
 
+def test_remembering_encoder_equals_the_tokenizer(monkeypatch):
+    plain = tokenizer("byte_bpe_50k.json")
+    encoder = token_files.RememberingEncoder(token_files.definition_of())
+    parts = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\u3000", "a", "'s", "1", "é", "<|endoftext|>", "<|endof"]
+    texts = ["", *map("".join, itertools.product(parts, repeat=3))]
+    monkeypatch.setattr(token_files, "REMEMBERED_CHARACTERS", 100)
+    for _ in range(2):  # the second time after forgetting the first
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert np.frombuffer(ids, "<i4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_files_hold_documents_in_order(spark, docs, tmp_path):
     plain, path = tokenizer("byte_bpe_50k.json"), f"file://{tmp_path}/tokens"
     token_files.write_tokens(docs, token_files.definition_of(), 2, path)
