@@ -6,11 +6,14 @@ cache holds one or more rows per cell and only status-1 rows carry scores.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomrate import config
 from roomrate.functions import parsing as P
+from roomrate.operators.nearest import EARTH_RADIUS_M, distance_m
 
 CELL = ["lat_cell", "lon_cell"]
 CACHE_COLUMNS = ["snapped_lat", "snapped_lon", "walkscore", "transit_score", "bike_score",
@@ -67,6 +70,43 @@ def grid_enrich(df: DataFrame, cache: DataFrame, keep_cells: bool = False) -> Da
     return out if keep_cells else out.drop(*CELL)
 
 
+def estimate_scores(cells: DataFrame, cache: DataFrame, within_m: int = 1000, grid: float = config.GRID_DEG,
+                    block: int = 10) -> DataFrame:
+    """Per cell and score: fetched (its own), donors, estimate from the donors, and value, the first that there is.
+
+    Donors are the other cached cells within within_m whole metres that have this score. Nearer ones weigh more.
+    Cells meet in blocks of block x block cells, so no cell is compared with more than those around it.
+    """
+    around = round(360 / grid)  # cells around the globe; a block beyond the last is the first again
+    best = best_scores(cache)
+    up = math.ceil(math.degrees((within_m + 1) / EARTH_RADIUS_M) / grid)
+    highest = F.least(F.abs("lat_cell") + up, F.lit(round(89.9 / grid))) * grid
+    along = F.ceil(up / F.cos(F.radians(highest)))
+    asked = cells.select(*CELL, along.alias("along")).distinct().select(
+        *CELL, F.explode(F.expr(f"sequence(floor((lat_cell - {up}) / {block}), floor((lat_cell + {up}) / {block}))")).alias("by"),
+        F.expr(f"sequence(floor((lon_cell - along) / {block}), floor((lon_cell + along) / {block}))").alias("bx")).select(
+            *CELL, "by", F.explode(F.expr(f"array_distinct(transform(bx, b -> pmod(b, {around // block})))")).alias("bx"))
+    donors = best.select(F.col("lat_cell").alias("lat"), F.col("lon_cell").alias("lon"), *config.SCORE_COLUMNS,
+                         F.floor(F.col("lat_cell") / block).alias("by"),
+                         F.expr(f"pmod(floor(lon_cell / {block}), {around // block})").alias("bx"))
+    metres = F.round(distance_m(F.col("lat_cell") * grid, F.col("lon_cell") * grid, F.col("lat") * grid, F.col("lon") * grid))
+    near = asked.join(donors, ["by", "bx"]).filter("lat != lat_cell or lon != lon_cell").withColumn(
+        "metres", metres).filter(F.col("metres") <= within_m).withColumn("weight", 1 / F.greatest("metres", F.lit(1.0)))
+
+    def summary(c: str):
+        mean = F.sum(F.col(c) * F.col("weight")) / F.sum(F.when(F.col(c).isNotNull(), F.col("weight")))
+        inside = F.least(F.greatest(mean, F.min(c)), F.max(c))  # whatever the rounding
+        return F.struct(F.count(c).alias("donors"), F.when(F.count(c) > 0, inside).alias("estimate")).alias(f"near_{c}")
+
+    found = near.groupBy(*CELL).agg(*map(summary, config.SCORE_COLUMNS))
+    each = F.array(*[F.struct(
+        F.lit(c).alias("score"), F.col(c).cast("double").alias("fetched"),
+        F.coalesce(F.col(f"near_{c}.donors"), F.lit(0).cast("bigint")).alias("donors"),
+        F.col(f"near_{c}.estimate").alias("estimate")) for c in config.SCORE_COLUMNS])
+    return cells.select(*CELL).distinct().join(best, CELL, "left").join(found, CELL, "left").select(
+        *CELL, F.inline(each)).withColumn("value", F.coalesce("fetched", "estimate"))
+
+
 def cell_status(cache: DataFrame) -> DataFrame:
     """Per cached cell its status and the latest fetch with it.
 

@@ -31,6 +31,14 @@ def enrich_with_scores(spark: SparkSession, root: str) -> DataFrame:
     return df.select("id", "city", "lat_cell", "lon_cell", *config.SCORE_COLUMNS)
 
 
+def estimate_missing_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of all cells with listings, estimated from nearby cells where none was fetched.
+
+    The cache stays as it is, so these cells are still fetched later.
+    """
+    return G.estimate_scores(_clean_cells(spark, root), read_table(spark, root, "score_cache"))
+
+
 def score_match_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per city and overall: listings, score matches, null counts, usable flag."""
     df = enriched_listings(spark, root)

@@ -23,6 +23,14 @@ def _data(spark, n=300, seed=3):
     return VectorAssembler(inputCols=["a", "b", "c", "d"], outputCol="features").transform(df)
 
 
+def fold_scores(pred: DataFrame) -> dict:
+    """mse and r2 of one fold's predictions (from one aggregate)."""
+    r = pred.agg(F.avg((F.col("log_price") - F.col("prediction")) ** 2).alias("mse"),
+                 F.var_pop("log_price").alias("v")).first()
+    r2 = 1 - r["mse"] / r["v"] if r["v"] else float("nan")
+    return {"mse": r["mse"], "r2": r2}
+
+
 def test_ridge_conversion_matches_closed_form(spark):
     df = _data(spark)
     pdf = df.select("a", "b", "c", "d", "log_price").toPandas()
@@ -36,6 +44,22 @@ def test_ridge_conversion_matches_closed_form(spark):
     assert np.allclose(model.coefficients.toArray(), w, atol=1e-6)
 
 
+def test_linear_search_equals_separate_fits(spark):
+    df = _data(spark)
+    for alphas, ratios, metric in (([0.1, 30.0, 3000.0], [0.0], "r2"), ([0.001, 0.05, 0.6], [0.3, 1.0], "mse")):
+        found = M.linear_cv(df, alphas, ratios, metric, folds=3)
+        data = M.with_folds(df, 3).cache()
+        for params, score in zip(found.params, found.scores):
+            plain = []
+            for k in range(3):
+                train = data.filter(F.col("_fold") != k)
+                model = M.linear_estimator(params["alpha"], params["l1_ratio"], *M.label_moments(train)).fit(train)
+                plain.append(fold_scores(model.transform(data.filter(F.col("_fold") == k)))[metric])
+            assert np.allclose([score["mean"], score["std"]], [np.mean(plain), np.std(plain)], atol=1e-5)
+        means = [s["mean"] for s in found.scores]
+        assert found.best == found.params[int(np.argmax(means) if metric == "r2" else np.argmin(means))]
+
+
 def test_tree_shap_adds_up(spark, tmp_path_factory):
     df = _data(spark)
     gbt = GBTRegressor(featuresCol="features", labelCol="log_price", maxIter=6, maxDepth=3,
