@@ -114,3 +114,15 @@ def test_permutation_importance(spark):
         got = [r["rise"] for r in rises if r["feature"] == name]
         assert len(set(got)) == 4 and abs(np.mean(got) - expected) < 0.1 * expected
     assert {r["rise"] for r in rises if r["feature"] in "cd"} == {0.0}
+
+
+def test_medians_are_exact_and_keep_few_values(spark):
+    rng = np.random.default_rng(5)
+    for n in (1, 2, 3, 10, 20_001, 20_002):
+        x = np.exp(rng.normal(size=n) * 3)
+        rows = [(float(v), float(i % 2), None if i % 3 else float(-v), None) for i, v in enumerate(x)]
+        df = spark.createDataFrame(rows, "wide double, flag double, gaps double, none double").repartition(5)
+        plain = df.agg(*(F.median(c).alias(c) for c in df.columns)).first().asDict()
+        assert FE.medians(df, df.columns) == plain
+    kept = df.select(FE.near_median("wide", *FE.around_medians(df, ["wide"])["wide"])).distinct().count()
+    assert kept < 20_002 * 0.03
