@@ -126,3 +126,16 @@ def test_medians_are_exact_and_keep_few_values(spark):
         assert FE.medians(df, df.columns) == plain
     kept = df.select(FE.near_median("wide", *FE.around_medians(df, ["wide"])["wide"])).distinct().count()
     assert kept < 20_002 * 0.03
+
+
+def test_projection_is_one_matrix_product_per_batch(spark):
+    comps = FE.AmenityComponents(["a", "b", "c"], [0.5, 0.2, 0.1], [0.5, 0.4, 1.0], [0.6, 0.3, 0.1],
+                                 [[0.6, 0.8, 0.0], [0.8, -0.6, 0.0], [0.0, 0.0, 1.0]], 2)
+    df = spark.createDataFrame([(1, 1, 0, 1), (2, 0, 1, 0), (3, None, 1, 0)], "id int, a int, b int, c int")
+    out = comps.project(df)
+    rows = {r["id"]: r["_pcs"] for r in out.collect()}
+    for i, x in ((1, [1, 0, 1]), (2, [0, 1, 0])):
+        z = (np.array(x) - comps.means) / comps.scales
+        assert np.allclose(rows[i], np.array(comps.components[:2]) @ z)
+    assert np.isnan(rows[3]).all()
+    assert "aggregate(" not in out._jdf.queryExecution().optimizedPlan().toString()
