@@ -128,6 +128,14 @@ def test_medians_are_exact_and_keep_few_values(spark):
     assert kept < 20_002 * 0.03
 
 
+def test_moments_match_plain_aggregates(spark):
+    df = spark.createDataFrame([(1.0, None, None), (4.0, 2.0, None), (7.0, 3.0, None)],
+                               "a double, b double, none double")
+    got = FE.column_moments(df, ["a", "b", "none"])
+    assert np.allclose(got["a"], (4.0, np.sqrt(6))) and np.allclose(got["b"], (2.5, 0.5))
+    assert got["none"] == (None, None)
+
+
 def test_projection_is_one_matrix_product_per_batch(spark):
     comps = FE.AmenityComponents(["a", "b", "c"], [0.5, 0.2, 0.1], [0.5, 0.4, 1.0], [0.6, 0.3, 0.1],
                                  [[0.6, 0.8, 0.0], [0.8, -0.6, 0.0], [0.0, 0.0, 1.0]], 2)
