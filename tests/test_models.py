@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roomrate.ml import explain as X
 from roomrate.ml import features as FE
 from roomrate.ml import models as M
+from roomrate.plans.feature_jobs import price_correlations
 
 
 def _data(spark, n=300, seed=3):
@@ -147,3 +148,15 @@ def test_projection_is_one_matrix_product_per_batch(spark):
         assert np.allclose(rows[i], np.array(comps.components[:2]) @ z)
     assert np.isnan(rows[3]).all()
     assert "aggregate(" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_correlations_of_many_columns_come_from_one_narrow_aggregate(spark):
+    df = spark.createDataFrame([(1.0, 2, None, 1.0), (2.0, 4, None, 1.0), (4.0, None, None, 1.0), (3.0, 5, None, 1.0)],
+                               "log_price double, a int, none double, same double")
+    found = price_correlations(df, {"x": ["a", "none"], "y": ["same", "log_price"]})
+    got = {(r["family"], r["feature"]): (r["n"], r["r"]) for r in found.collect()}
+    assert got["x", "none"] == (0, None) and got["y", "same"] == (4, None)
+    assert got["x", "a"][0] == 3 and np.isclose(got["x", "a"][1], np.corrcoef([1, 2, 3], [2, 4, 5])[0, 1])
+    assert np.isclose(got["y", "log_price"][1], 1)
+    none = price_correlations(df.limit(0), {"x": ["a"]}).collect()
+    assert [(r["feature"], r["n"], r["r"]) for r in none] == [("a", 0, None)]
