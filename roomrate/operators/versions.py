@@ -5,8 +5,8 @@ Each merge is an upsert on (id, city): the row with the latest scraped_at
 when its snapshot lands later. The merge is a partial aggregate (max over a
 struct), so a key with many versions is combined map-side.
 
-Progress lives in a manifest naming the current table folder and the merged
-snapshot ids; it is rewritten only after a new table version is complete, so
+Progress lives in a manifest naming the current table's folders and the merged
+snapshot ids; it is rewritten only after a new folder is complete, so
 a stopped run resumes from the last merged snapshot and re-merging a
 snapshot changes nothing.
 """
@@ -31,31 +31,24 @@ def _latest(cols: list[str]):
     return F.max_by(F.struct(*[F.col(c) for c in cols]), order)
 
 
-def batch_versions(rows: DataFrame) -> DataFrame:
-    """Per key of one batch: its latest row and version counts."""
-    cols = config.RAW_COLUMNS
-    agg = rows.groupBy(*KEY).agg(
-        _latest(cols).alias("_r"),
-        F.min("scraped_at").alias("first_scraped_at"),
-        F.count(F.lit(1)).alias("versions"),
-        F.count_distinct("snapshot_id").alias("snapshots_seen"),
-    )
-    return agg.select(*[F.col("_r")[c].alias(c) for c in cols], *EXTRA)
-
+def merge_versions(current: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Upsert one snapshot's raw rows into the current table, an earlier result of this function.
 
-def merge_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert batch_versions output into the current table (same schema)."""
+    Both go through one aggregate, so the snapshot's rows are shuffled once.
+    """
     cols = config.RAW_COLUMNS
-    both = current.unionByName(batch)
+    both = rows.select(*cols, F.col("scraped_at").alias("first_scraped_at"), F.lit(1).cast("bigint").alias("versions"),
+                       F.lit(None).cast("bigint").alias("snapshots_seen"))
+    if current is not None:
+        both = both.unionByName(current)
+    landed = F.max(F.col("snapshots_seen").isNull().cast("bigint"))
     agg = both.groupBy(*KEY).agg(
         _latest(cols).alias("_r"),
         F.min("first_scraped_at").alias("first_scraped_at"),
         F.sum("versions").alias("versions"),
-        F.sum("snapshots_seen").alias("snapshots_seen"),
+        (F.coalesce(F.sum("snapshots_seen"), F.lit(0)) + landed).alias("snapshots_seen"),
     )
-    return agg.select(*[F.col("_r")[c].alias(c) for c in cols],
-                      "first_scraped_at", F.col("versions").cast("bigint"),
-                      F.col("snapshots_seen").cast("bigint"))
+    return agg.select(*[F.col("_r")[c].alias(c) for c in cols], *EXTRA)
 
 
 class VersionStore:
@@ -67,23 +60,29 @@ class VersionStore:
         self.manifest_path = self.path + "/manifest.json"
 
     def manifest(self) -> dict:
+        """The merged snapshot ids, and the table's folders with the cities that each one holds."""
         text = S.read_text(self.spark, self.manifest_path)
-        return json.loads(text) if text else {"table": None, "merged": []}
+        return json.loads(text) if text else {"parts": {}, "merged": []}
+
+    def _read(self, names: list[str]) -> DataFrame | None:
+        return self.spark.read.parquet(*(f"{self.path}/{name}" for name in names)) if names else None
 
     def table(self) -> DataFrame | None:
-        m = self.manifest()
-        return self.spark.read.parquet(f"{self.path}/{m['table']}") if m["table"] else None
+        return self._read(list(self.manifest()["parts"]))
 
     def merge(self, snapshot_id: int, rows: DataFrame) -> bool:
-        """Merge one snapshot's rows; False when it was merged before."""
+        """Merge one snapshot's rows; False when it was merged before.
+
+        Only folders with the snapshot's cities are written anew; the others stay as they are.
+        """
         m = self.manifest()
         if snapshot_id in m["merged"]:
             return False
-        batch = batch_versions(rows)
-        cur = self.table()
-        merged = batch if cur is None else merge_versions(cur, batch)
+        cities = {r["city"] for r in rows.select("city").distinct().collect()}
+        old = {name: held for name, held in m["parts"].items() if cities & set(held)}
         name = "v-" + uuid.uuid4().hex[:12]
-        merged.write.mode("errorifexists").parquet(f"{self.path}/{name}")
-        S.write_text(self.spark, self.manifest_path,
-                     json.dumps({"table": name, "merged": m["merged"] + [snapshot_id]}))
+        merge_versions(self._read(list(old)), rows).write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        parts = {k: held for k, held in m["parts"].items() if k not in old}
+        parts[name] = list(cities.union(*old.values()))
+        S.write_text(self.spark, self.manifest_path, json.dumps({"parts": parts, "merged": m["merged"] + [snapshot_id]}))
         return True

@@ -191,7 +191,7 @@ def upsert_listing_versions(spark: SparkSession, root: str) -> DataFrame:
     order = [r["snapshot_id"] for r in ids.orderBy(
         F.col("snapshot_date").asc_nulls_last(), "snapshot_id").collect()]
     fp = S.fingerprint(spark, [table_path(root, "listings_raw"), table_path(root, "snapshots")],
-                       stage="versions")
+                       stage="versions", folders="by city")
     store = VersionStore(spark, S.work_path(spark, "versions", fp))
     for sid in order:
         store.merge(sid, raw.filter(F.col("snapshot_id") == sid))
