@@ -107,14 +107,13 @@ def stream_score_responses(spark: SparkSession, responses_path: str, cache: Data
                            out: str, checkpoint: str) -> DataFrame:
     """Apply landed score responses to the cell cache as they arrive.
 
-    Cells already in the starting cache are never touched. For other cells the
-    usable response with the latest requested_at (ties: larger response_id)
-    wins; each micro-batch's winners are merged with the winners so far by the
+    Cells already in the starting cache are never touched: they are left out
+    once, at the end, not batch by batch. For other cells the usable response
+    with the latest requested_at (ties: larger response_id) wins; each micro-batch's winners are merged with the winners so far by the
     same rule, so late and redelivered responses end in the same state as a
     single batch merge. Unusable responses are set aside with their reason.
     """
     stream = table_stream(spark, responses_path)
-    cached = G.cached_cells(cache)
     state_schema = ("lat_cell bigint, lon_cell bigint, requested_at timestamp_ntz, "
                     "response_id bigint, status bigint, walkscore bigint, "
                     "transit_score double, bike_score double")
@@ -124,7 +123,7 @@ def stream_score_responses(spark: SparkSession, responses_path: str, cache: Data
         if epoch <= added.manifest()["epoch"]:
             return
         parsed = G.response_reason(G.parse_responses(batch))
-        winners = G.winning_responses(parsed.drop("reason")).join(cached, G.CELL, "left_anti")
+        winners = G.winning_responses(parsed.drop("reason"))
         merged = G.winning_responses(
             added.table().withColumn("parse_ok", F.lit(True)).withColumn(
                 "http_status", F.lit(200).cast("bigint")).unionByName(
@@ -135,7 +134,8 @@ def stream_score_responses(spark: SparkSession, responses_path: str, cache: Data
     q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     _run(q)
-    return cache.select(*G.CACHE_COLUMNS).unionByName(G.as_cache_rows(added.table()))
+    new = added.table().join(G.cached_cells(cache), G.CELL, "left_anti")
+    return cache.select(*G.CACHE_COLUMNS).unionByName(G.as_cache_rows(new))
 
 
 # ------------------------------------------------------------------ quote requests

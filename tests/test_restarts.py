@@ -40,3 +40,18 @@ def test_columns_that_cleaning_dropped(spark, monkeypatch):
     assert stats_jobs.correlation_matrix(spark, "").filter(F.col("r").isNull()).count() == n * n
     scaler = fit_linear_scaler(rows, config.SCALER_COLUMNS)
     assert [r[0] for r in scaler.rows()] == config.SCALER_COLUMNS
+
+
+def test_batches_do_not_read_the_cache(spark, sf0001, tmp_path, monkeypatch):
+    plans, replace = [], jobs.VersionedTable.replace
+
+    def spy(table, df, *rest):
+        plans.append(df._jdf.queryExecution().toString())
+        replace(table, df, *rest)
+
+    monkeypatch.setattr(jobs.VersionedTable, "replace", spy)
+    cache, out = read_table(spark, sf0001, "score_cache"), f"file://{tmp_path}/out"
+    table = jobs.stream_score_responses(spark, table_path(sf0001, "score_responses"), cache, out, out + "-log")
+    assert plans and not any("score_cache" in p or "LeftAnti" in p for p in plans)
+    cells = ["lat_cell", "lon_cell"]
+    assert table.join(cache, cells, "left_semi").count() == cache.count() < table.count()
