@@ -15,7 +15,9 @@ import io
 import json
 import posixpath
 import re
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ CSV_OPTIONS = {
 # A quoted empty field ("") is empty text; an unquoted empty field is null. The
 # reader marks the former with EMPTY_MARK, which conform() turns back into ''.
 EMPTY_MARK = "\u0001"
+#: Files ingested side by side. A gzip or multi-line file is read by one task, so a single one leaves most cores idle.
+FILES_AT_ONCE = 16
 # A snapshot is identified by the <city>/<snapshot date> folders of its file path.
 SNAPSHOT_KEY_PATTERN = re.compile(r"([a-z]+)/(\d{4}-\d{2}-\d{2})/listings\.csv(\.gz)?")
 
@@ -90,6 +94,7 @@ class SnapshotStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.manifest_path = self.path + "/manifest.json"
+        self._recording = threading.Lock()
 
     def manifest(self) -> dict:
         text = S.read_text(self.spark, self.manifest_path)
@@ -116,12 +121,21 @@ class SnapshotStore:
         folder = f"{self.path}/city={row['city']}/file={key.replace('/', '_')}-" \
                  f"{uuid.uuid4().hex[:8]}"
         rows.write.mode("errorifexists").parquet(folder)
-        m = self.manifest()
-        m["files"][key] = {"folders": [*known["folders"], folder], "snapshot_id": int(row["snapshot_id"]),
-                           "parts": [*known["parts"], *map(posixpath.basename, parts)],
-                           "missing_columns": missing}
-        S.write_text(self.spark, self.manifest_path, json.dumps(m))
-        return m["files"][key]
+        report = {"folders": [*known["folders"], folder], "snapshot_id": int(row["snapshot_id"]),
+                  "parts": [*known["parts"], *map(posixpath.basename, parts)], "missing_columns": missing}
+        with self._recording:
+            m = self.manifest()
+            m["files"][key] = report
+            S.write_text(self.spark, self.manifest_path, json.dumps(m))
+        return report
+
+    def ingest_all(self, file_paths: list[str], snapshots: DataFrame) -> None:
+        """Ingest landed files side by side; those of one snapshot follow each other."""
+        by_key: dict[str | None, list[str]] = {}
+        for path in file_paths:
+            by_key.setdefault(snapshot_key(path), []).append(path)
+        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+            list(pool.map(lambda paths: [self.ingest(p, snapshots) for p in paths], by_key.values()))
 
     def table(self) -> DataFrame:
         folders = [f for v in self.manifest()["files"].values() for f in v["folders"]]
@@ -151,12 +165,11 @@ def landed_files(spark: SparkSession, landing: str) -> list[str]:
 
 def ingest_landed(spark: SparkSession, landing: str, snapshots: DataFrame, out: str
                   ) -> DataFrame:
-    """Ingest every landed file (in published order) into the store at `out`."""
+    """Ingest every landed file (starting in published order) into the store at `out`."""
     store = SnapshotStore(spark, out)
     order = {r["key"]: r["published_at"] for r in
              snapshot_keys(snapshots).select("key", "published_at").collect()}
     files = sorted(landed_files(spark, landing),
                    key=lambda p: (str(order.get(snapshot_key(p), "")), p))
-    for f in files:
-        store.ingest(f, snapshots)
+    store.ingest_all(files, snapshots)
     return store.table()
