@@ -92,8 +92,7 @@ def stream_snapshot_files(spark: SparkSession, landing: str, snapshots: DataFram
         paths = sorted({p[:SN.SNAPSHOT_KEY_PATTERN.search(p).end()]
                         for p in (r["path"] for r in batch.collect())
                         if SN.SNAPSHOT_KEY_PATTERN.search(p)})
-        for p in paths:
-            store.ingest(p, snapshots)
+        store.ingest_all(paths, snapshots)
 
     q = (files.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

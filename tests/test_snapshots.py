@@ -37,7 +37,7 @@ def test_plain_files_and_late_parts(spark, tmp_path):
     assert all(r.missing == len(r.missing_columns) == 32 and "price" in r.missing_columns for r in report)
 
 
-@pytest.mark.parametrize("streamed", [False])
+@pytest.mark.parametrize("streamed", [False, True])
 def test_files_are_read_side_by_side(spark, tmp_path, monkeypatch, streamed):
     snapshots = spark.createDataFrame(SNAPSHOTS, "snapshot_id long, city string, source_uri string, published_at string")
     landing, out, read, both = f"file://{tmp_path}/landing", f"file://{tmp_path}/out", SN.read_snapshot, Barrier(2, timeout=60)
