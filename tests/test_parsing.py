@@ -127,3 +127,10 @@ def test_parse_response_bodies(spark):
     assert (r["status"], r["walkscore"], r["transit_score"], r["bike_score"], r["parse_ok"]) \
         == (1, 88, None, 70.0, True)
     assert not got[2]["parse_ok"] and got[3]["parse_ok"] and not got[4]["parse_ok"]
+
+
+def test_bounds_from_counted_prices(spark):
+    rows = [("la", float(p)) for p in (50, 50, 50, 80, 90, 400, 400)] + [("sf", 70.0)]
+    df = spark.createDataFrame(rows, "city string, price_usd double")
+    counted = df.groupBy("city", "price_usd").agg(F.count("*").alias("n"))
+    assert sorted(C.outlier_bounds(counted, times="n").collect()) == sorted(C.outlier_bounds(df).collect())
