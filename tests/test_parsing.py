@@ -134,3 +134,9 @@ def test_bounds_from_counted_prices(spark):
     df = spark.createDataFrame(rows, "city string, price_usd double")
     counted = df.groupBy("city", "price_usd").agg(F.count("*").alias("n"))
     assert sorted(C.outlier_bounds(counted, times="n").collect()) == sorted(C.outlier_bounds(df).collect())
+
+
+def test_item_text_is_parsed_once(spark, capsys):
+    spark.createDataFrame([("[]",)], "a string").select(P.item_list("a").alias("items")).explain()
+    plan = capsys.readouterr().out.split("\n")
+    assert max(line.count("from_json") for line in plan) == 1
