@@ -8,11 +8,13 @@ filters on doc_id let a reader skip what it doesn't look for.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roomrate.llm.tables import read_table, saved, slices
+from roomrate.llm.word_pieces import byte_symbols
 from roomrate.session import work_path
 
 #: The files' settings. A small stride makes row groups that fit a look-up of single documents.
@@ -34,38 +37,91 @@ ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.
 REMEMBERED_CHARACTERS = 20_000_000
 
 
+#: Characters that all versions of Unicode class alike.
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+#: Texts whose words can be told apart without the tokenizer.
+PLAIN = re.compile(f"[\t-\r -~{LATIN}]*")
+#: The words of a byte-level tokenizer: each is encoded on its own.
+WORDS = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{LATIN}]+| ?[0-9]+| ?[^\\s{LATIN}0-9]+|\\s+(?!\\S)|\\s+")
+
+
 class RememberingEncoder:
     """Encodes texts as the tokenizer file does, but each repeated piece of text only once.
 
     Byte-level tokenizers never join a blank before a visible character to what stands before it, so
-    texts are cut there, and the pieces' ids put together are those of the whole text. Special tokens
-    are cut out first, because blanks before them do belong together.
+    texts are cut there, and the pieces' ids put together are those of the whole text. They are not cut before
+    special tokens, because blanks before them do belong together. Words of new pieces in Latin letters go straight
+    to the tokenizer's model; finding words costs the tokenizer more than encoding them.
     """
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        rules, special = spec["pre_tokenizer"], spec["added_tokens"]
+        rules = spec["pre_tokenizer"]
+        special = [t["content"] for t in spec["added_tokens"]]
         if spec["normalizer"] or rules["type"] != "ByteLevel" or not rules["use_regex"] or rules["add_prefix_space"]:
             raise ValueError("not a plain byte-level tokenizer")
-        if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in special):
-            raise ValueError("special tokens that depend on the text around them are not supported")
-        names = sorted((re.escape(t["content"]) for t in special), key=len, reverse=True)
-        self.cut_special = re.compile(f"({'|'.join(names)})").split if names else lambda text: [text]
-        self.cut_blanks = re.compile(r"(?= \S)").split
-        self.encode_batch = Tokenizer.from_str(definition).encode_batch_fast
-        self.known: dict[str, bytes] = {}
+        if any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in spec["added_tokens"]):
+            raise ValueError("special tokens that hold blanks or depend on the text around them are not supported")
+        self.find_special = re.compile("|".join(map(re.escape, special)) or "(?!)").search
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.symbols = dict(enumerate(byte_symbols()))
+        # Bytes that begin white space or a special token; some visible characters begin with them too.
+        self.uncut = np.zeros(256, bool)
+        self.uncut[[*b"\t\n\v\f\r \xc2\xe1\xe2\xe3", *(t.encode()[0] for t in special)]] = True
+        # Bytes before which a letter ends a word, unless a special token holds them.
+        self.letter = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+        self.ends_word = ~self.letter & (np.arange(256) < 128)
+        self.ends_word[[*"".join(special).encode()]] = False
+        self.known: dict[bytes, bytes] = {}
         self.characters = 0
 
+    def _encode_piece(self, piece: str) -> bytes:
+        if self.find_special(piece) or not PLAIN.fullmatch(piece):
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        elif piece.isascii() and piece.removeprefix(" ").isalpha():  # one word, as most are
+            ids = [t.id for t in self.model.tokenize(piece.replace(" ", self.symbols[32]))]
+        else:
+            words = (w.encode().decode("latin-1").translate(self.symbols) for w in WORDS.findall(piece))
+            ids = [t.id for w in words for t in self.model.tokenize(w)]
+        return array("i", ids).tobytes()
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts in order, and the number of pieces before each text and after the last."""
+        texts = texts.fill_null("").cast(pa.large_binary())
+        _, ends, data = texts.buffers()
+        ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        raw = np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]
+        ends = ends - ends[0]
+        first = np.zeros(len(raw) + 1, bool)
+        first[:-2] = (raw[:-1] == 32) & ~self.uncut[raw[1:]]
+        first[ends - 1] = False  # a blank at the end of a text
+        first[1:-1] |= self.letter[raw[:-1]] & self.ends_word[raw[1:]]
+        first[ends] = True
+        cuts = np.flatnonzero(first)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(raw)])
+        return pieces, np.searchsorted(cuts, ends)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
+        ids, ends = self.encode_column(pa.array(texts, pa.string()))
+        return [ids[a:b].tobytes() for a, b in itertools.pairwise(ends)]
+
+    def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the number of ids before each text and after the last."""
         if self.characters > REMEMBERED_CHARACTERS:
             self.known, self.characters = {}, 0
-        pieces = [[p for part in self.cut_special(text) for p in self.cut_blanks(part)] for text in texts]
-        new = [p for p in set().union(*pieces) if p not in self.known]
-        self.characters += sum(map(len, new))
-        for piece, found in zip(new, self.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, "<i4").tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        pieces, ends = self._cut(texts)
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        found = list(map(self.known.get, distinct))
+        for k, ids in enumerate(found):
+            if ids is None:
+                found[k] = self.known[distinct[k]] = self._encode_piece(distinct[k].decode())
+                self.characters += len(distinct[k])
+        sizes = np.array([len(x) // 4 for x in found], np.int64)[pieces.indices.to_numpy()]
+        ids = pa.array(found, pa.large_binary()).take(pieces.indices).buffers()[2]
+        return np.frombuffer(ids or b"", "<i4"), np.append(0, np.cumsum(sizes))[ends]
 
 
 @functools.cache
@@ -75,15 +131,13 @@ def _encoder(definition: str) -> RememberingEncoder:
 
 def _encode(definition: str, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, place = _encoder(definition).encode, TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<i4").tobytes()
-        for batch in slices(batches, 100):
-            ids = [x + end for x in encode([x or "" for x in batch.column(1).to_pylist()])]
-            offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
-            flat = np.frombuffer(b"".join(ids), "<i4")
+        encode, part, place = _encoder(definition).encode_column, TaskContext.get().partitionId(), 0
+        for batch in slices(batches):
+            ids, ends = encode(batch.column(1))
+            ids, offsets = np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.full(len(ids), part, np.int32)), pa.array(place + offsets[:-1]),
-                 pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(flat))],
+                [batch.column(0), pa.array(np.full(len(batch), part, np.int32)), pa.array(place + offsets[:-1]),
+                 pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))],
                 ["doc_id", "part", "place", "ids"])
             place += int(offsets[-1])
     return run

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -64,6 +65,20 @@ def test_remembering_encoder_equals_the_tokenizer(monkeypatch):
             assert np.frombuffer(ids, "<i4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_are_encoded_as_by_the_tokenizer():
+    """A column in the middle of its buffers, with nulls and with words that only their endings tell apart."""
+    plain = tokenizer("byte_bpe_50k.json")
+    texts = ["left out", "It's the ONE's we'll, don't  stop ", None, " Über-groß: 1a2 été×3÷ ǀ ɏɐ", "", " ",
+             "naïve “quotes” ªº", "a  <|endoftext|> b <b> \r\n\n x",
+             "日本 語　文 Ωμέγα", "left out"]
+    encoder = token_files.RememberingEncoder(token_files.definition_of())
+    ids, ends = encoder.encode_column(pa.array(texts)[1:-1])
+    for text, (start, end) in zip(texts[1:-1], itertools.pairwise(ends), strict=True):
+        assert ids[start:end].tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
+    assert ends[-1] == len(ids) and len(ends) == len(texts) - 1
+    assert b" the" in encoder.known and b" stop" in encoder.known
+
+
 def test_token_files_hold_documents_in_order(spark, docs, tmp_path):
     plain, path = tokenizer("byte_bpe_50k.json"), f"file://{tmp_path}/tokens"
     token_files.write_tokens(docs, token_files.definition_of(), 2, path)
